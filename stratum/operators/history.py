@@ -151,7 +151,10 @@ def scd2_replay(
     Equivalent to running the incremental upsert and ``scd2_apply`` once per
     run in ascending order, but planned as one job.
     """
-    states = run_states(landed, key, cursor, run, start_mark, first_run_open=history is None)
+    states = run_states(
+        landed, key, cursor, run, start_mark,
+        first_run_open=history is None and start_mark is None,
+    )
     clock = run_clock(F.col(run)) if run_clock is not None else F.col(run)
     states = states.withColumn(stamp_col, clock)
     cols = [c for c in states.columns if c != run] + [run]

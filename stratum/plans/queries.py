@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from stratum.functions.columns import as_column, floor_timestamp
 from stratum.operators import checks as chk
 from stratum.operators import explore, history, landing_quality
+from stratum.plans import jobs
+from stratum.plans.jobs import SilverJob
 from stratum.plans.retail import Warehouse, silver_full_refresh, union_all
 from stratum.plans.suites import WIDE_IDS, gold_suite, silver_suite, wide_suite
 from stratum.schemas import (
@@ -30,6 +32,10 @@ from stratum.schemas import (
     RUN,
     STORES,
 )
+from stratum.session import work_root
+from stratum.sources.cdc import cdc_extract
+from stratum.sources.landing import read_landing, read_landing_files
+from stratum.sources.store import TableStore
 
 # Default moment of the point-in-time customer dimension.
 DEFAULT_AS_OF = datetime(2025, 7, 1, tzinfo=timezone.utc)
@@ -537,3 +543,90 @@ def order_total_mismatch(spark: SparkSession, landing_dir: str) -> DataFrame:
         total.alias("lines_total"),
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
     ).where(F.col("total_amount").isNull() | (F.col("total_amount") != F.col("lines_total")))
+
+
+# -- persisted jobs ------------------------------------------------------------------------
+
+# The order-line job of ``silver_resume_after_stop`` is stopped after this run.
+RESUME_STOP_AFTER = datetime(2025, 7, 1, 11, 0, tzinfo=timezone.utc)
+# Default change-capture window of ``bronze_cdc_extract``.
+CDC_CHECKPOINT = datetime(2025, 6, 1, tzinfo=timezone.utc)
+CDC_UPPER = datetime(2025, 6, 8, tzinfo=timezone.utc)
+
+
+def _silver_job(spark: SparkSession, landing_dir: str, entity: str, root: str | None) -> DataFrame:
+    e = ENTITIES[entity]
+    store = TableStore(spark, root or work_root(spark, e.silver))
+    return SilverJob(store, e).run(read_landing(spark, landing_dir, e))
+
+
+def silver_customers(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    """Upsert every landed customer sync into a persisted silver table."""
+    return _silver_job(spark, landing_dir, "customers", root)
+
+
+def silver_stores(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    return _silver_job(spark, landing_dir, "stores", root)
+
+
+def silver_products(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    return _silver_job(spark, landing_dir, "products", root)
+
+
+def silver_employees(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    return _silver_job(spark, landing_dir, "employees", root)
+
+
+def silver_orders(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    return _silver_job(spark, landing_dir, "orders", root)
+
+
+def silver_order_items(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    return _silver_job(spark, landing_dir, "order_items", root)
+
+
+def silver_resume_after_stop(
+    spark: SparkSession,
+    landing_dir: str,
+    stop_after: datetime = RESUME_STOP_AFTER,
+    root: str | None = None,
+) -> DataFrame:
+    """The order-line job stopped after ``stop_after``, then restarted.
+
+    The first job commits the runs up to ``stop_after`` and ends. A new job
+    object - sharing nothing with the first but the store - reads the
+    committed table and its progress and applies the remaining runs.
+    """
+    store = TableStore(spark, root or work_root(spark, "silver_resume"))
+    landed = read_landing(spark, landing_dir, ORDER_ITEMS)
+    SilverJob(store, ORDER_ITEMS).run(landed, until=stop_after)
+    restarted = SilverJob(TableStore(spark, store.root), ORDER_ITEMS)
+    return restarted.run(read_landing(spark, landing_dir, ORDER_ITEMS))
+
+
+def gated_refresh(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    """The whole refresh with its check gates; see ``stratum.plans.jobs``."""
+    return jobs.gated_refresh(spark, landing_dir, root or work_root(spark, "refresh"))
+
+
+def bronze_cdc_extract(
+    spark: SparkSession,
+    landing_dir: str,
+    checkpoint: datetime = CDC_CHECKPOINT,
+    upper: datetime = CDC_UPPER,
+) -> DataFrame:
+    """Order changes in one capture window, with the checkpoint they advance to.
+
+    The landed orders stand in for the source's change log.
+    """
+    source = read_landing(spark, landing_dir, ORDERS).drop(RUN)
+    return cdc_extract(source, checkpoint, upper)
+
+
+def silver_over_landing_files(
+    spark: SparkSession, path: str, entity: str, root: str | None = None
+) -> DataFrame:
+    """Silver upsert over a landing folder whose files need not share a schema."""
+    e = ENTITIES[entity]
+    store = TableStore(spark, root or work_root(spark, e.silver))
+    return SilverJob(store, e).run(read_landing_files(spark, path, e))

@@ -129,6 +129,14 @@ def statement(query: str) -> str | None:
         return _per_table("run_metrics")
     if query == "bronze_replayed_rows":
         return _per_table("replayed_rows")
+    if query == "silver_resume_after_stop":
+        return statement("silver_order_items")
+    if query == "gated_refresh":
+        return with_warehouse(load("gated_refresh").format(
+            silver=load("silver_layer_tests"),
+            wide=load("wide_layer_tests"),
+            gold=load("gold_layer_tests"),
+        ))
     if not (SQL_DIR / f"{query}.sql").exists():
         return None
     body = load(query)

@@ -38,3 +38,14 @@ def conform(df: DataFrame, entity: Entity) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
+
+
+def read_landing_files(spark: SparkSession, path: str, entity: Entity | str) -> DataFrame:
+    """Every Parquet file under ``path`` read with the entity's declared schema.
+
+    Files may differ in schema: a column the declared schema lacks is ignored,
+    and a declared column a file lacks reads as NULL.
+    """
+    if isinstance(entity, str):
+        entity = ENTITIES[entity]
+    return spark.read.schema(entity.schema).parquet(path)
