@@ -169,12 +169,24 @@ def with_run_marks(
     rows on the run column instead would send the whole first sync, usually the
     largest, to one task.
     """
-    runs = bounded_broadcast(
-        sync_runs(landed, cursor, run, start_mark, first_run_open).select(run, MARK, FIRST)
-    )
+    key = (id(landed), cursor, run, first_run_open)
+    cached = _RUN_TABLES.get(key) if start_mark is None else None
+    if cached is not None and cached[0] is landed:
+        runs = cached[1]
+    else:
+        runs = bounded_broadcast(
+            sync_runs(landed, cursor, run, start_mark, first_run_open).select(run, MARK, FIRST)
+        )
+        if start_mark is None:
+            _RUN_TABLES[key] = (landed, runs)
     return landed.join(runs, run).select(*landed.columns, MARK, FIRST)
 
 
+# Checked run tables per landing frame, so that the silver table, its history
+# and its metrics built from one frame share one measured run table.
+_RUN_TABLES: dict[tuple, tuple[DataFrame, DataFrame]] = {}
+
+
 def kept_condition(cursor: str = CURSOR) -> Column:
     """True for rows a run applies: all first-run rows, then cursor > mark."""
     return F.col(FIRST) | F.coalesce(F.col(cursor) > F.col(MARK), F.lit(False))

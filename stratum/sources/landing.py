@@ -31,6 +31,8 @@ def read_all_landing(spark: SparkSession, landing_dir: str) -> dict[str, DataFra
 
 def conform(df: DataFrame, entity: Entity) -> DataFrame:
     """Cast and order any frame to the entity's landing schema, dropping extras."""
+    if df.schema == entity.schema:
+        return df
     cols = []
     for field in entity.schema.fields:
         if field.name in df.columns:
