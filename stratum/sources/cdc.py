@@ -11,9 +11,9 @@ newest-row-per-key rule of the silver upsert.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from stratum.functions.columns import FLOOR, as_column
 from stratum.schemas import CURSOR, RUN, Entity
 from stratum.sources.landing import conform
+from stratum.sources.store import RECORD_TIMESTAMP_FORMAT
 
 CHECKPOINT = "new_checkpoint"
 
@@ -98,17 +99,27 @@ class ChangeCapture:
     def __init__(self, spark: SparkSession, state_root: str):
         self.spark = spark
         self.state_root = state_root.rstrip("/")
+        # A record of no table, so reading checkpoints never hits a missing path.
+        marker = self.spark.createDataFrame([("", None, None, None)], CHECKPOINT_SCHEMA)
+        marker.coalesce(1).write.mode("overwrite").option(
+            "timestampFormat", RECORD_TIMESTAMP_FORMAT
+        ).json(f"{self.state_root}/_marker")
 
     def _path(self, entity: Entity) -> str:
         return f"{self.state_root}/{entity.name}"
 
     def checkpoint(self, entity: Entity) -> datetime:
-        try:
-            rows = self.spark.read.schema(CHECKPOINT_SCHEMA).json(self._path(entity))
-            latest = rows.agg(F.max("checkpoint")).collect()[0][0]
-        except AnalysisException:
-            latest = None
-        return latest if latest is not None else FLOOR
+        rows = (
+            self.spark.read.schema(CHECKPOINT_SCHEMA)
+            .option("recursiveFileLookup", True)
+            .option("timestampFormat", RECORD_TIMESTAMP_FORMAT)
+            .json(
+                f"{self.state_root}/{{_marker,{entity.name}}}"
+            )
+        )
+        latest = rows.where(F.col("table_name") == entity.name).agg(F.max("checkpoint"))
+        value = latest.collect()[0][0]
+        return value if value is not None else FLOOR
 
     def run(
         self,
@@ -125,7 +136,7 @@ class ChangeCapture:
         rows = changed_rows(conform_source(source, entity), start, upper)
         batch = conform(rows.withColumn(RUN, as_column(synced_at)), entity)
         # Count and newest cursor are observed during the append itself.
-        seen = Observation(f"capture_{entity.name}")
+        seen = Observation(f"capture_{entity.name}_{uuid.uuid4().hex}")
         batch = batch.observe(seen, F.count(F.lit(1)).alias("rows"), F.max(CURSOR).alias("newest"))
         batch.write.mode("append").parquet(landing_path)
         stats = seen.get
@@ -134,7 +145,9 @@ class ChangeCapture:
             [(entity.name, newest, upper, synced_at)], CHECKPOINT_SCHEMA
         )
         stamp = synced_at.strftime("%Y%m%dT%H%M%S%f")
-        record.coalesce(1).write.mode("overwrite").json(f"{self._path(entity)}/at={stamp}")
+        record.coalesce(1).write.mode("overwrite").option(
+            "timestampFormat", RECORD_TIMESTAMP_FORMAT
+        ).json(f"{self._path(entity)}/at={stamp}")
         return int(stats["rows"])
 
 

@@ -7,6 +7,10 @@ from pyspark.sql.types import StructType
 
 # Timestamp layout of the exports: microseconds, UTC.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# What the parser reports for an unquoted empty field. Spark turns a field equal
+# to the null marker into NULL; a private-use character never occurs in the
+# data, so a quoted empty field ("") stays an empty string.
+UNQUOTED_EMPTY = "\ue000"
 
 
 def csv_typed_scan(
@@ -29,7 +33,7 @@ def csv_typed_scan(
         .option("mode", "FAILFAST")
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", "")
+        .option("nullValue", UNQUOTED_EMPTY)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -14,16 +14,20 @@ is ever read and no run is applied twice.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratum.functions.columns import floor_timestamp
 
+# Commit records keep full microsecond precision: a mark read back even a
+# microsecond early would let an applied row pass the filter again.
+RECORD_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("table", T.StringType()),
@@ -54,6 +58,20 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._marked = False
+
+    def _ensure_marker(self) -> None:
+        """A commit record of the store itself, so listing commits never reads
+        a missing path (a failed read would only mean "no commits yet")."""
+        if self._marked:
+            return
+        record = self.spark.createDataFrame(
+            [("_store", -1, None, None, 0, datetime.now().astimezone(), "store")], COMMIT_SCHEMA
+        )
+        record.coalesce(1).write.mode("overwrite").option(
+            "timestampFormat", RECORD_TIMESTAMP_FORMAT
+        ).json(f"{self.root}/_store/_commits/v=0")
+        self._marked = True
 
     def data_path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v={version}"
@@ -63,14 +81,15 @@ class TableStore:
 
     def commits(self, table: str) -> list[Commit]:
         """Committed versions of ``table``, oldest first (small metadata)."""
-        try:
-            rows = (
-                self.spark.read.schema(COMMIT_SCHEMA)
-                .json(f"{self.root}/{table}/_commits")
-                .collect()
-            )
-        except AnalysisException:
-            return []
+        self._ensure_marker()
+        rows = (
+            self.spark.read.schema(COMMIT_SCHEMA)
+            .option("recursiveFileLookup", True)
+            .option("timestampFormat", RECORD_TIMESTAMP_FORMAT)
+            .json(f"{self.root}/{{_store,{table}}}/_commits")
+            .where(F.col("table") == F.lit(table))
+            .collect()
+        )
         names = [f.name for f in COMMIT_SCHEMA.fields]
         commits = [
             Commit(**{n: r[n] for n in names}) for r in rows if r["version"] is not None
@@ -113,7 +132,7 @@ class TableStore:
         metrics = [F.count(F.lit(1)).alias("rows")]
         if mark_column is not None:
             metrics.append(F.coalesce(F.max(mark_column), floor_timestamp()).alias("mark"))
-        observed = Observation(f"write_{table}_{version}")
+        observed = Observation(f"write_{table}_{version}_{uuid.uuid4().hex}")
         df.observe(observed, *metrics).write.mode("overwrite").parquet(path)
         stats = observed.get
         rows = stats["rows"]
@@ -121,5 +140,7 @@ class TableStore:
             mark = stats["mark"]
         commit = Commit(table, version, last_run, mark, rows, datetime.now().astimezone(), note)
         record = self.spark.createDataFrame([tuple(commit.__dict__.values())], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("overwrite").json(self.commit_path(table, version))
+        record.coalesce(1).write.mode("overwrite").option(
+            "timestampFormat", RECORD_TIMESTAMP_FORMAT
+        ).json(self.commit_path(table, version))
         return commit
