@@ -76,8 +76,13 @@ def scd2_merge(
         closed = None
         candidates = new.select(*out_cols, _SEQ, _OPEN)
 
-    # Open versions sort before any new observation of their key.
-    w = Window.partitionBy(key).orderBy(F.col(_OPEN).desc(), F.col(_SEQ).asc_nulls_first())
+    # Open versions sort before any new observation of their key. Without a
+    # history the order is the observation order alone, which the states
+    # usually arrive sorted by.
+    if history is None:
+        w = Window.partitionBy(key).orderBy(F.col(_SEQ).asc_nulls_first())
+    else:
+        w = Window.partitionBy(key).orderBy(F.col(_OPEN).desc(), F.col(_SEQ).asc_nulls_first())
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     rank = F.row_number().over(w)
@@ -124,15 +129,18 @@ def run_states(
     """The row each sync run wrote per key: the keyed table's state after each run.
 
     Rows keep the ``run`` column; a run that did not touch a key has no row.
+    One window per key ordered by run, newest row first within a run, marks
+    the first row of every run, so the frame comes out hash-partitioned on the
+    key alone and the history window that follows needs no second shuffle.
     """
     kept = replay_kept(landed, cursor, run, start_mark, first_run_open)
     ties = default_tie_breakers(landed, [key, cursor, run])
-    rank = "__rank"
-    w = Window.partitionBy(key, run).orderBy(*newest_first(cursor, None, ties))
+    w = Window.partitionBy(key).orderBy(F.col(run).asc(), *newest_first(cursor, None, ties))
+    previous_run = F.lag(run).over(w)
     return (
-        kept.select(*landed.columns, F.row_number().over(w).alias(rank))
-        .where(F.col(rank) == 1)
-        .drop(rank)
+        kept.select(*landed.columns, previous_run.alias("__previous_run"))
+        .where(F.col("__previous_run").isNull() | (F.col("__previous_run") != F.col(run)))
+        .drop("__previous_run")
     )
 
 
