@@ -42,12 +42,17 @@ def _clocks() -> dict[str, str]:
         "build_all": build_clock(),
         "build_items": build_clock(ENTITIES["order_items"]),
         "build_orders": build_clock(ORDERS),
+        "build_stores": build_clock(ENTITIES["stores"]),
     }
 
 
-def silver_sql(entity: Entity) -> str:
+# Sync runs before this moment are the previous state of the two-step queries.
+SPLIT_SQL = "TIMESTAMPTZ '2025-07-01 00:00:00+00'"
+
+
+def silver_sql(entity: Entity, landing: str | None = None) -> str:
     return load("silver_upsert_replay").format(
-        landing=entity.landing,
+        landing=landing or entity.landing,
         key=entity.key,
         columns=", ".join(entity.columns),
         ties=ties(entity, (entity.key, CURSOR, RUN), "l."),
@@ -83,6 +88,9 @@ def warehouse_ctes() -> list[str]:
     parts.append(f"wide_orders AS ({load('wide_orders').format(**_clocks())})")
     parts += [f"dim_{n} AS ({dimension_sql(ENTITIES[n])})" for n in HISTORY_ENTITIES]
     parts.append(load("gold_tables").format(**_clocks()))
+    for name, entity in (("orders_before_split", ORDERS), ("customers_before_split", CUSTOMERS)):
+        early = f"(SELECT * FROM {entity.landing} WHERE synced_at < {SPLIT_SQL})"
+        parts.append(load(name).format(replay=silver_sql(entity, early)))
     return parts
 
 
@@ -115,6 +123,7 @@ def _per_table(template: str, **extra: str) -> str:
 
 # Statements that need no warehouse tables, or that are built per landing table.
 _STANDALONE = {
+    "source_scan",
     "bronze_duplicate_keys",
     "bronze_high_water_marks",
     "bronze_cdc_extract",
@@ -143,7 +152,7 @@ def statement(query: str) -> str | None:
     fields = dict(_clocks())
     if query == "customers_full_history":
         fields["ties"] = ties(CUSTOMERS, (CUSTOMERS.key, CURSOR, RUN))
-    if query == "silver_orders_full_refresh":
+    if query in ("silver_orders_full_refresh", "incremental_upsert"):
         fields["ties"] = ties(ORDERS, (ORDERS.key, CURSOR, RUN))
     body = body.format(**fields) if "{" in body else body
     if query in _STANDALONE or query == "customers_full_history" or query == "silver_orders_full_refresh":
