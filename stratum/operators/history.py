@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.columns import as_column, sentinel_timestamp, version_id
-from stratum.operators.incremental import CURSOR, RUN, newest_first, replay_kept
+from stratum.operators.incremental import CURSOR, RUN, latest_per_key, newest_first, replay_kept
 from stratum.operators.incremental import default_tie_breakers
 
 SCD_ID = "scd_id"
@@ -129,19 +129,14 @@ def run_states(
     """The row each sync run wrote per key: the keyed table's state after each run.
 
     Rows keep the ``run`` column; a run that did not touch a key has no row.
-    One window per key ordered by run, newest row first within a run, marks
-    the first row of every run, so the frame comes out hash-partitioned on the
-    key alone and the history window that follows needs no second shuffle.
+    The newest row per (key, run) is taken with a rank filter, which Spark
+    applies partially before the shuffle: a key with a huge share of the rows
+    leaves each map task with at most one row per run, so what reaches the
+    per-key history window is bounded by the number of runs.
     """
     kept = replay_kept(landed, cursor, run, start_mark, first_run_open)
     ties = default_tie_breakers(landed, [key, cursor, run])
-    w = Window.partitionBy(key).orderBy(F.col(run).asc(), *newest_first(cursor, None, ties))
-    previous_run = F.lag(run).over(w)
-    return (
-        kept.select(*landed.columns, previous_run.alias("__previous_run"))
-        .where(F.col("__previous_run").isNull() | (F.col("__previous_run") != F.col(run)))
-        .drop("__previous_run")
-    )
+    return latest_per_key(kept.select(*landed.columns), [key, run], newest_first(cursor, None, ties))
 
 
 def scd2_replay(
@@ -234,21 +229,30 @@ def change_log_history(
     One row per key and distinct non-NULL cursor, taken from the latest landed
     copy; late rows take their place by cursor. This records states between
     sync runs that a snapshot taken after each run never sees.
+
+    A key's states are ordered within (key, day of cursor) buckets, so even a
+    key with a large share of all rows is spread over many tasks; the last
+    state of a bucket ends where the key's next non-empty bucket starts, found
+    over one row per (key, bucket).
     """
     columns = columns or [c for c in landed.columns if c != run]
     ties = default_tie_breakers(landed, [key, cursor, run])
-    order = [F.col(cursor).asc(), F.col(run).desc_nulls_last()] + [
-        F.col(c).asc_nulls_first() for c in ties
-    ]
-    w = Window.partitionBy(key).orderBy(*order)
-    rows = landed.where(F.col(cursor).isNotNull()).select(
-        *columns, F.lag(cursor).over(w).alias("__prev")
+    order = [F.col(run).desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in ties]
+    states = latest_per_key(landed.where(F.col(cursor).isNotNull()), [key, cursor], order)
+    bucket = "__bucket"
+    states = states.select(*columns, F.date_trunc("day", F.col(cursor)).alias(bucket))
+    in_bucket = Window.partitionBy(key, bucket).orderBy(F.col(cursor).asc())
+    rows = states.select(*columns, bucket, F.lead(cursor).over(in_bucket).alias("__next"))
+    starts = rows.groupBy(key, bucket).agg(F.min(cursor).alias("__start"))
+    following = starts.select(
+        F.col(key).alias("__key"),
+        F.col(bucket).alias("__b"),
+        F.lead("__start").over(Window.partitionBy(key).orderBy(bucket)).alias("__next_start"),
     )
-    # The first row of each (key, cursor) run of equal cursors is the latest sync.
-    firsts = rows.where(F.col("__prev").isNull() | (F.col("__prev") != F.col(cursor)))
-    w2 = Window.partitionBy(key).orderBy(F.col(cursor).asc())
-    return firsts.select(
-        *columns,
-        F.col(cursor).alias(VALID_FROM),
-        F.coalesce(F.lead(cursor).over(w2), sentinel_timestamp()).alias(VALID_TO),
+    joined = rows.join(
+        following,
+        (rows[key] == following["__key"]) & (rows[bucket] == following["__b"]),
+        "left",
     )
+    valid_to = F.coalesce(F.col("__next"), F.col("__next_start"), sentinel_timestamp())
+    return joined.select(*columns, F.col(cursor).alias(VALID_FROM), valid_to.alias(VALID_TO))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from stratum.operators.history import run_states
 from stratum.operators.incremental import (
-    FIRST,
     MARK,
     MARK_AFTER,
     kept_condition,
@@ -45,23 +44,24 @@ def replayed_rows(landed: DataFrame, run: str = RUN) -> DataFrame:
     A replay is a row equal on every column but ``run`` (NULLs equal) to a row
     of the same or an earlier sync that sorts before it, so the earliest copy
     of each distinct row is the original and every other copy is a replay.
+    Per sync that is its row count minus the distinct rows it landed first:
+    one aggregation over distinct rows (combined map-side, so a row copied many
+    times ships once per map task) and two per-sync counts.
     """
     cols = [c for c in landed.columns if c != run]
-    per_sync = landed.groupBy(*cols, run).agg(F.count(F.lit(1)).alias("__copies"))
-    first_sync = F.min(run).over(Window.partitionBy(*cols))
-    counted = per_sync.select(
-        run,
-        "__copies",
-        (F.col("__copies") - F.when(F.col(run) == first_sync, 1).otherwise(0)).alias("__replays"),
-    )
-    return (
-        counted.groupBy(run)
-        .agg(
-            F.sum("__copies").cast("bigint").alias("rows"),
-            F.sum("__replays").cast("bigint").alias("replays"),
-        )
-        .where(F.col("replays") > 0)
+    rows = landed.groupBy(run).agg(F.count(F.lit(1)).alias("rows"))
+    firsts = (
+        landed.groupBy(*cols)
+        .agg(F.min(run).alias("__first_sync"))
+        .groupBy("__first_sync")
+        .agg(F.count(F.lit(1)).alias("__originals"))
     )
+    joined = rows.join(firsts, rows[run] == firsts["__first_sync"], "left")
+    return joined.select(
+        run,
+        F.col("rows").cast("bigint").alias("rows"),
+        (F.col("rows") - F.coalesce(F.col("__originals"), F.lit(0))).cast("bigint").alias("replays"),
+    ).where(F.col("replays") > 0)
 
 
 def skipped_rows(landed: DataFrame, key: str, cursor: str = CURSOR, run: str = RUN) -> DataFrame:
