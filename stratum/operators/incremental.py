@@ -156,6 +156,28 @@ def sync_runs(
     )
 
 
+def checked_runs(
+    landed: DataFrame, cursor: str = CURSOR, run: str = RUN, first_run_open: bool = True
+) -> DataFrame:
+    """The run table of ``landed`` (run, mark before, mark after, first-run flag),
+    computed once, size-checked and marked for broadcast.
+
+    Kept per session for frames with the same plan and the same input files,
+    so a refresh measures each landing table once; a new file in the landing
+    folder changes the input files and so gives a fresh table.
+    """
+    files = tuple(sorted(landed.inputFiles()))
+    key = (landed.semanticHash(), files, cursor, run, first_run_open) if files else None
+    if key is not None and key in _RUN_TABLES:
+        return _RUN_TABLES[key]
+    runs = bounded_broadcast(
+        sync_runs(landed, cursor, run, None, first_run_open).select(run, MARK, MARK_AFTER, FIRST)
+    )
+    if key is not None:
+        _RUN_TABLES[key] = runs
+    return runs
+
+
 def with_run_marks(
     landed: DataFrame,
     cursor: str = CURSOR,
@@ -169,22 +191,17 @@ def with_run_marks(
     rows on the run column instead would send the whole first sync, usually the
     largest, to one task.
     """
-    key = (id(landed), cursor, run, first_run_open)
-    cached = _RUN_TABLES.get(key) if start_mark is None else None
-    if cached is not None and cached[0] is landed:
-        runs = cached[1]
+    if start_mark is None:
+        runs = checked_runs(landed, cursor, run, first_run_open).select(run, MARK, FIRST)
     else:
         runs = bounded_broadcast(
             sync_runs(landed, cursor, run, start_mark, first_run_open).select(run, MARK, FIRST)
         )
-        if start_mark is None:
-            _RUN_TABLES[key] = (landed, runs)
     return landed.join(runs, run).select(*landed.columns, MARK, FIRST)
 
 
-# Checked run tables per landing frame, so that the silver table, its history
-# and its metrics built from one frame share one measured run table.
-_RUN_TABLES: dict[tuple, tuple[DataFrame, DataFrame]] = {}
+# Checked run tables, keyed by the landed frame's plan and input files.
+_RUN_TABLES: dict[tuple, DataFrame] = {}
 
 
 def kept_condition(cursor: str = CURSOR) -> Column:

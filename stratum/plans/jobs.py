@@ -9,6 +9,7 @@ completed run: no run is skipped and none is applied twice.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -26,6 +27,13 @@ from stratum.sources.store import Commit, TableStore
 HISTORY_ENTITIES = (CUSTOMERS, STORES, PRODUCTS, EMPLOYEES)
 
 
+def concurrently(jobs: dict[str, Callable[[], DataFrame]], workers: int = 8) -> dict[str, DataFrame]:
+    """Run independent Spark jobs from driver threads; Spark schedules them together."""
+    with ThreadPoolExecutor(max_workers=min(workers, max(1, len(jobs)))) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def _collect_scalar(df: DataFrame) -> object:
     row = df.collect()[0]
     return row[0]
@@ -158,9 +166,12 @@ def gated_refresh(
 
     landed = {name: read_landing(spark, landing_dir, e) for name, e in ENTITIES.items()}
     before = {e.name: store.latest_commit(e.silver) for e in HISTORY_ENTITIES}
-    silver = {
-        e.name: SilverJob(store, e, run_clock).run(landed[e.name]) for e in ENTITIES.values()
-    }
+    # The six silver jobs are independent: submit them together so the
+    # cluster runs their stages side by side.
+    silver = concurrently(
+        {e.name: (lambda e=e: SilverJob(store, e, run_clock).run(landed[e.name]))
+         for e in ENTITIES.values()}
+    )
     if not checked(
         "silver",
         silver_suite(
@@ -198,11 +209,16 @@ def gated_refresh(
         "fact_order_items": retail.fact_order_items(silver["order_items"], build),
         "fact_orders_per_order": retail.fact_orders_per_order(silver["orders"], build),
     }
-    written = {}
-    for name, df in gold.items():
-        store.write(name, df, note="rebuild")
-        written[name] = store.read(name)
-    for e in HISTORY_ENTITIES:
-        HistoryJob(store, e, run_clock).run(landed[e.name], before[e.name])
+    def rebuild(name: str, df: DataFrame) -> DataFrame:
+        commit = store.write(name, df, note="rebuild")
+        return store.read(name, commit.version)
+
+    jobs = {name: (lambda n=name, d=df: rebuild(n, d)) for name, df in gold.items()}
+    jobs.update(
+        {f"snapshot_{e.name}": (lambda e=e: HistoryJob(store, e, run_clock).run(
+            landed[e.name], before[e.name])) for e in HISTORY_ENTITIES}
+    )
+    done = concurrently(jobs)
+    written = {name: done[name] for name in gold}
     checked("gold", gold_suite(written))
     return result()

@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 
 from stratum.functions.columns import as_column
 from stratum.operators.history import scd2_replay
-from stratum.operators.incremental import STAMP, latest_per_key, newest_first, replay_upsert
+from stratum.operators.incremental import (
+    STAMP,
+    checked_runs,
+    latest_per_key,
+    newest_first,
+    replay_upsert,
+)
 from stratum.operators.modeling import (
     audit_stamp,
     distinct_rows,
@@ -58,9 +64,10 @@ class Landing:
         return read_landing(self.spark, self.landing_dir, entity)
 
     def latest_sync(self, *entities: Entity) -> Column:
-        """Logical build time: the latest sync among the given landing tables."""
+        """Logical build time: the latest sync among the given landing tables,
+        read from their (small, already measured) run tables."""
         entities = entities or tuple(ENTITIES.values())
-        marks = [self.table(e).agg(F.max(RUN)).scalar() for e in entities]
+        marks = [checked_runs(self.table(e)).agg(F.max(RUN)).scalar() for e in entities]
         return marks[0] if len(marks) == 1 else F.greatest(*marks)
 
 

@@ -71,3 +71,54 @@ def test_gate_passes_warnings_and_builds_gold(spark, sf0001, tmp_path):
     else:
         assert store.latest_commit("dim_customers") is not None
         assert {r["layer"] for r in rows} == {"silver", "wide", "gold"}
+
+
+def write_landing(spark, folder, rows_by_entity):
+    """Landing tables built from a few made-up rows per entity."""
+    from stratum.schemas import ENTITIES
+    from stratum.sources.landing import conform
+
+    synced = datetime(2025, 1, 1, 11, tzinfo=timezone.utc)
+    changed = datetime(2024, 12, 1, tzinfo=timezone.utc)
+    for name, entity in ENTITIES.items():
+        rows = rows_by_entity.get(name, [])
+        lead = entity.columns[: len(rows[0])] if rows else [entity.key]
+        types = ", ".join(f"{c} {entity.schema[c].dataType.simpleString()}" for c in lead)
+        df = spark.createDataFrame(rows, types)
+        df = (
+            df.withColumn("created_timestamp", F.lit(changed).cast("timestamp"))
+            .withColumn("updated_timestamp", F.lit(changed).cast("timestamp"))
+            .withColumn("is_active", F.lit("Y"))
+            .withColumn("synced_at", F.lit(synced).cast("timestamp"))
+        )
+        conform(df, entity).write.parquet(f"{folder}/{entity.landing}.parquet")
+
+
+def test_warnings_do_not_stop_the_refresh(spark, tmp_path):
+    from decimal import Decimal
+
+    folder = str(tmp_path / "landing")
+    write_landing(
+        spark,
+        folder,
+        {
+            "customers": [(100,)],
+            "stores": [(1,), (2,)],
+            "products": [(500, "bag", "misc", "house", Decimal("0.10"))],
+            "employees": [(10, 1)],
+            # order 2 is at a store without staff and has no lines: its wide row
+            # misses ids (a warning) while every employee stays on one row
+            "orders": [(1, 100, 1), (2, 100, 2)],
+            "order_items": [(100, 1, 500)],
+        },
+    )
+    root = str(tmp_path / "refresh")
+    rows = {r["check_name"]: r for r in gated_refresh(spark, folder, root).collect()}
+    assert rows["wide_keys_present"]["status"] == "warn"
+    assert rows["assert_employees_unique"]["status"] == "pass"
+    assert {r["layer"] for r in rows.values()} == {"silver", "wide", "gold"}
+    assert len([r for r in rows.values() if r["layer"] == "gold"]) == 15
+    store = TableStore(spark, root)
+    assert store.read("dim_customers").count() == 1
+    assert store.read("snapshot_customers").count() == 1
+    assert store.read("fact_orders").count() == 2
