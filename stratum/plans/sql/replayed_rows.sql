@@ -3,10 +3,10 @@
 WITH copies AS (
     SELECT {columns_wo_sync}, synced_at, count(*) AS copies
     FROM {landing} GROUP BY ALL
-), judged AS (
+), flagged AS (
     SELECT synced_at, copies,
            copies - CASE WHEN synced_at = min(synced_at) OVER (PARTITION BY {columns_wo_sync}) THEN 1 ELSE 0 END AS replays
     FROM copies
 )
 SELECT '{name}' AS table_name, synced_at, sum(copies) AS rows, sum(replays) AS replays
-FROM judged GROUP BY synced_at HAVING sum(replays) > 0
+FROM flagged GROUP BY synced_at HAVING sum(replays) > 0

@@ -9,12 +9,12 @@ WITH marked AS (
             PARTITION BY {key}, synced_at ORDER BY updated_timestamp DESC NULLS LAST, {ties}) AS rn
         FROM marked WHERE kept
     ) WHERE rn = 1
-), judged AS (
+), flagged AS (
     SELECT synced_at, lag(synced_at) OVER (PARTITION BY {key} ORDER BY synced_at) IS NULL AS new_key
     FROM writes
 ), per_run AS (
     SELECT synced_at, count(*) FILTER (WHERE new_key) AS inserted, count(*) FILTER (WHERE NOT new_key) AS replaced
-    FROM judged GROUP BY synced_at
+    FROM flagged GROUP BY synced_at
 ), read AS (
     SELECT synced_at, count(*) AS rows_read, count(*) FILTER (WHERE NOT kept) AS rows_skipped
     FROM marked GROUP BY synced_at
