@@ -250,7 +250,17 @@ def wide_layer_tests(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def gold_layer_tests(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return gold_suite(Warehouse(spark, landing_dir).gold_tables())
+    """The fifteen gold checks; they read the dimensions and the line fact only."""
+    wh = Warehouse(spark, landing_dir)
+    return gold_suite(
+        {
+            "dim_customers": wh.dim(CUSTOMERS),
+            "dim_stores": wh.dim(STORES),
+            "dim_products": wh.dim(PRODUCTS),
+            "dim_employees": wh.dim(EMPLOYEES),
+            "fact_order_items": wh.fact_order_items(),
+        }
+    )
 
 
 def source_freshness(
