@@ -50,7 +50,7 @@ from stratum.sources.landing import conform, read_landing
 
 # Stores and staff do not grow with sales volume; they are broadcast to the
 # wide join when a count confirms they are under this many rows.
-BOUNDED_DIMENSION_ROWS = 1_000_000
+BOUNDED_DIMENSION_ROWS = 200_000
 
 
 @dataclass
