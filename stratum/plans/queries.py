@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from stratum.functions.columns import as_column, floor_timestamp
 from stratum.operators import checks as chk
 from stratum.operators import explore, history, landing_quality
-from stratum.plans import jobs
+from stratum.plans import fanout, jobs
 from stratum.plans.jobs import SilverJob
 from stratum.plans.retail import Warehouse, silver_full_refresh, union_all
-from stratum.plans.suites import WIDE_IDS, gold_suite, silver_suite, wide_suite
+from stratum.plans.suites import WIDE_IDS, gold_suite, silver_suite
 from stratum.schemas import (
     CURSOR,
     CUSTOMERS,
@@ -213,7 +213,8 @@ def check_wide_keys_present(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def check_wide_employees_unique(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return chk.duplicate_values(Warehouse(spark, landing_dir).wide(), "employee_id")
+    """Employees on more than one wide row, counted below the fan-out join."""
+    return fanout.repeated_employees(Warehouse(spark, landing_dir))
 
 
 def check_item_product_exists(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -246,7 +247,11 @@ def silver_layer_tests(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def wide_layer_tests(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return wide_suite({"wide_orders": Warehouse(spark, landing_dir).wide()})
+    """The wide table's two checks, counted without building the wide table.
+
+    The gated refresh runs the same checks over the written wide table.
+    """
+    return fanout.wide_checks(Warehouse(spark, landing_dir))
 
 
 def gold_layer_tests(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -354,8 +359,8 @@ def bronze_duplicate_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def items_per_order(spark: SparkSession, landing_dir: str) -> DataFrame:
-    fact = Warehouse(spark, landing_dir).fact_orders()
-    return explore.count_per_key(fact, "order_id", "order_item_id", "n_items")
+    """Lines per order in the coded fact: lines x max(1, store staff)."""
+    return fanout.items_per_order(Warehouse(spark, landing_dir))
 
 
 def order_fact_lookup(
@@ -458,29 +463,8 @@ def approx_sync_lag_quantiles(spark: SparkSession, landing_dir: str) -> DataFram
 
 
 def fanout_overcount_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Order revenue summed once per order versus over the fanned-out fact.
-
-    Both facts are tagged and aggregated in one pass over their union.
-    """
-    wh = Warehouse(spark, landing_dir)
-    tagged = union_all(
-        [
-            wh.fact_orders_per_order().select("total_amount", F.lit(True).alias("__per_order")),
-            wh.fact_orders().select("total_amount", F.lit(False).alias("__per_order")),
-        ]
-    )
-    per_order = F.col("__per_order")
-
-    def total(flag):
-        amount = F.sum(F.when(flag, F.col("total_amount")))
-        return F.coalesce(amount, F.lit(0)).cast("decimal(22,2)")
-
-    return tagged.agg(
-        total(per_order).alias("per_order_total"),
-        total(~per_order).alias("fanned_out_total"),
-        F.count_if(per_order).cast("bigint").alias("orders"),
-        F.count_if(~per_order).cast("bigint").alias("fanned_out_rows"),
-    )
+    """Order revenue summed once per order versus over the fanned-out fact."""
+    return fanout.overcount_totals(Warehouse(spark, landing_dir))
 
 
 def wide_fanout_per_order(spark: SparkSession, landing_dir: str) -> DataFrame:

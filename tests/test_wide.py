@@ -82,3 +82,56 @@ def test_wide_checks(tables):
 def test_fan_out_join_is_broadcast(tables):
     plan = tables["wide"]._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+class FixedSilver:
+    """Silver tables given directly, for the fan-out counts."""
+
+    def __init__(self, tables):
+        self.tables = tables
+
+    def silver(self, entity):
+        return self.tables[entity.name]
+
+
+@pytest.fixture(scope="module")
+def odd_tables(spark):
+    # orders: 1 staffed with a line of a missing product, 2 unknown customer,
+    # 3 unstaffed store, 4 no store, 5 staffed store whose staff has no id
+    orders = silver(spark, ORDERS, [(1, 100, 1), (2, 999, 1), (3, 100, 2), (4, 100, None), (5, 100, 3)])
+    orders = orders.withColumn("total_amount", (F.col("order_id") * 10).cast("decimal(12,2)"))
+    tables = {
+        "orders": orders,
+        "customers": silver(spark, CUSTOMERS, [(100,)]),
+        "products": silver(spark, PRODUCTS, [(500,)]),
+        "order_items": silver(
+            spark, ORDER_ITEMS,
+            [(1, 1, 500), (2, 1, 777), (3, 3, 500), (4, 4, None), (5, 5, 500), (6, 5, 500), (7, 9, 500)],
+        ),
+        "employees": silver(spark, EMPLOYEES, [(10, 1), (11, 1), (None, 3), (12, 3), (13, None)]),
+        "stores": silver(spark, STORES, [(1,), (2,)]),
+    }
+    wide = retail.wide_orders(
+        tables["orders"], tables["customers"], tables["order_items"], tables["products"],
+        tables["employees"], tables["stores"], build(),
+    )
+    return FixedSilver(tables), wide
+
+
+def test_fanout_counts_equal_counts_over_the_wide_table(odd_tables):
+    from stratum.plans import fanout
+
+    wh, wide = odd_tables
+    ids = ["order_id", "product_id", "employee_id", "store_id", "order_item_id", "customer_id"]
+    by_wide = {r["order_id"]: r["n"] for r in wide.groupBy("order_id").agg(F.count("order_item_id").alias("n")).collect()}
+    by_shape = {r["order_id"]: r["n_items"] for r in fanout.items_per_order(wh).collect()}
+    assert by_shape == by_wide
+    repeated_wide = sorted(duplicate_values(wide, "employee_id").collect(), key=str)
+    repeated = sorted(fanout.repeated_employees(wh).collect(), key=str)
+    assert [tuple(r) for r in repeated] == [tuple(r) for r in repeated_wide]
+    checks = {r["check_name"]: r["failures"] for r in fanout.wide_checks(wh).collect()}
+    assert checks["wide_keys_present"] == check_keys_present(wide, ids).count()
+    assert checks["assert_employees_unique"] == len(repeated_wide)
+    totals = fanout.overcount_totals(wh).collect()[0]
+    assert totals["fanned_out_rows"] == wide.count()
+    assert totals["fanned_out_total"] == wide.agg(F.sum("total_amount")).collect()[0][0]
