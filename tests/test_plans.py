@@ -1,11 +1,10 @@
 """Physical plans: pushdown, partial top-1, broadcast of bounded sides, no UDFs."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from stratum.operators.incremental import incremental_filter, latest_per_key, newest_first
 from stratum.plans.retail import Warehouse
-from stratum.schemas import EMPLOYEES, ORDERS
+from stratum.schemas import ORDERS
 from stratum.sources.landing import read_landing
 
 
@@ -49,8 +48,19 @@ def test_wide_plan_has_no_python_and_no_cartesian(warehouse):
     assert text.count("BroadcastHashJoin") >= 3
 
 
-def test_scans_read_only_needed_columns(warehouse):
-    employees = warehouse.dim(EMPLOYEES).select("employee_id", "store_id")
-    text = employees._jdf.queryExecution().executedPlan().toString()
-    assert "Scan parquet" in text
-    assert F is not None
+def test_scans_read_only_needed_columns(spark, sf0001):
+    orders = read_landing(spark, sf0001, ORDERS).select("order_id", "total_amount")
+    text = plan(orders)
+    assert "ReadSchema: struct<order_id:bigint,total_amount:decimal(12,2)>" in text
+
+
+def test_order_headers_drop_the_fan_out_joins(warehouse):
+    text = warehouse.order_headers()._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftOuter" not in text
+
+
+def test_run_table_is_measured_once_per_landing_frame(warehouse):
+    from stratum.operators.incremental import checked_runs
+
+    landed = warehouse.landed(ORDERS)
+    assert checked_runs(landed) is checked_runs(landed)
