@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.columns import as_column
 from stratum.operators.checks import ERROR
-from stratum.operators.history import scd2_replay
+from stratum.operators.history import is_open, scd2_replay
 from stratum.plans import retail
 from stratum.plans.suites import gold_suite, silver_suite, wide_suite
 from stratum.schemas import CURSOR, CUSTOMERS, EMPLOYEES, ENTITIES, PRODUCTS, RUN, STORES, Entity
@@ -95,7 +95,14 @@ class SilverJob:
 
 
 class HistoryJob:
-    """Type-2 history of one silver table, advanced with every silver commit."""
+    """Type-2 history of one silver table, advanced with every silver commit.
+
+    Closed versions never change again, so they are stored as one append-only
+    delta per commit; only the open versions (one per key) are rewritten. A
+    commit therefore writes the keys plus what changed, not the whole history.
+    The open table's commit is written last and names the version; the history
+    is that open table plus the closed deltas up to the same version.
+    """
 
     def __init__(self, store: TableStore, entity: Entity, run_clock=None):
         self.store = store
@@ -106,27 +113,59 @@ class HistoryJob:
     def table(self) -> str:
         return f"snapshot_{self.entity.name}"
 
+    @property
+    def closed_table(self) -> str:
+        return f"{self.table}_closed"
+
+    def open_versions(self) -> tuple[DataFrame | None, Commit | None]:
+        commit = self.store.latest_commit(self.table)
+        if commit is None:
+            return None, None
+        return self.store.read(self.table, commit.version), commit
+
+    def history(self) -> DataFrame | None:
+        """Every version: the open ones and all closed deltas of committed versions."""
+        current, commit = self.open_versions()
+        if current is None:
+            return None
+        deltas = [
+            self.store.data_path(self.closed_table, c.version)
+            for c in self.store.commits(self.closed_table)
+            if c.version <= commit.version
+        ]
+        if not deltas:
+            return current
+        closed = self.store.spark.read.schema(current.schema).parquet(*deltas)
+        return closed.unionByName(current)
+
     def run(self, landed: DataFrame, start: Commit | None) -> DataFrame:
         """Snapshot the runs after ``start`` (the silver commit before them)."""
-        history = self.store.read(self.table)
+        current, commit = self.open_versions()
         rows = conform(landed, self.entity)
         if start is not None and start.last_run is not None:
             rows = rows.where(F.col(RUN) > as_column(start.last_run))
         last_run = _collect_scalar(rows.agg(F.max(RUN)))
-        if last_run is None and history is not None:
-            return history
+        if last_run is None and current is not None:
+            return self.history()
         start_mark = as_column(start.mark) if start is not None and start.mark else None
         merged = scd2_replay(
             rows,
             self.entity.key,
             CURSOR,
             RUN,
-            history=history,
+            history=current,
             start_mark=start_mark,
             run_clock=self.run_clock,
         )
-        written = self.store.write(self.table, merged, last_run=last_run, note="snapshot")
-        return self.store.read(self.table, written.version)
+        version = 0 if commit is None else commit.version + 1
+        self.store.write(
+            self.closed_table, merged.where(~is_open()), last_run=last_run,
+            note="closed", version=version,
+        )
+        self.store.write(
+            self.table, merged.where(is_open()), last_run=last_run, note="open", version=version
+        )
+        return self.history()
 
 
 REPORT_SCHEMA = (

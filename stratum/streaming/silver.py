@@ -72,7 +72,7 @@ class StreamingSilver:
         return self.store.read(self.entity.silver)
 
     def history(self) -> DataFrame:
-        return self.store.read(f"snapshot_{self.entity.name}")
+        return HistoryJob(self.store, self.entity).history()
 
 
 def run_to_end(

@@ -120,5 +120,32 @@ def test_warnings_do_not_stop_the_refresh(spark, tmp_path):
     assert len([r for r in rows.values() if r["layer"] == "gold"]) == 15
     store = TableStore(spark, root)
     assert store.read("dim_customers").count() == 1
-    assert store.read("snapshot_customers").count() == 1
+    from stratum.plans.jobs import HistoryJob
+    from stratum.schemas import CUSTOMERS
+
+    assert HistoryJob(store, CUSTOMERS).history().count() == 1
     assert store.read("fact_orders").count() == 2
+
+
+def test_history_commits_append_closed_versions(spark, sf0001, tmp_path):
+    from stratum.operators.history import scd2_replay
+    from stratum.plans.jobs import HistoryJob
+    from stratum.schemas import CUSTOMERS
+
+    landed = read_landing(spark, sf0001, CUSTOMERS)
+    store = TableStore(spark, str(tmp_path / "store"))
+    silver_job, history_job = SilverJob(store, CUSTOMERS), HistoryJob(store, CUSTOMERS)
+    before = store.latest_commit(CUSTOMERS.silver)
+    silver_job.run(landed, until=STOP)
+    history_job.run(landed.where(F.col("synced_at") <= F.lit(STOP)), before)
+    first_closed = store.read("snapshot_customers_closed", 0).count()
+    middle = store.latest_commit(CUSTOMERS.silver)
+    silver_job.run(landed)
+    history = history_job.run(landed, middle)
+    cols = ["customer_id", "first_name", "updated_timestamp", "valid_from", "valid_to"]
+    assert values(history, *cols) == values(scd2_replay(landed, "customer_id"), *cols)
+    # the second commit wrote only versions closed by its own runs
+    second_closed = store.read("snapshot_customers_closed", 1)
+    assert second_closed.join(store.read("snapshot_customers_closed", 0), cols, "inner").count() == 0
+    assert first_closed + second_closed.count() == history.where(
+        F.year("valid_to") < 9999).count()
