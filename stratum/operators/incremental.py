@@ -18,6 +18,7 @@ scans of the landing table and one shuffle on the record key.
 
 from __future__ import annotations
 
+from collections import OrderedDict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -169,12 +170,15 @@ def checked_runs(
     files = tuple(sorted(landed.inputFiles()))
     key = (landed.semanticHash(), files, cursor, run, first_run_open) if files else None
     if key is not None and key in _RUN_TABLES:
+        _RUN_TABLES.move_to_end(key)
         return _RUN_TABLES[key]
     runs = bounded_broadcast(
         sync_runs(landed, cursor, run, None, first_run_open).select(run, MARK, MARK_AFTER, FIRST)
     )
     if key is not None:
         _RUN_TABLES[key] = runs
+        while len(_RUN_TABLES) > _RUN_TABLES_KEPT:
+            _RUN_TABLES.popitem(last=False)
     return runs
 
 
@@ -200,8 +204,11 @@ def with_run_marks(
     return landed.join(runs, run).select(*landed.columns, MARK, FIRST)
 
 
-# Checked run tables, keyed by the landed frame's plan and input files.
-_RUN_TABLES: dict[tuple, DataFrame] = {}
+# Checked run tables, keyed by the landed frame's plan and input files; the
+# least recently used are dropped, so a long-running stream (new files every
+# micro-batch) keeps a bounded number.
+_RUN_TABLES: OrderedDict[tuple, DataFrame] = OrderedDict()
+_RUN_TABLES_KEPT = 64
 
 
 def kept_condition(cursor: str = CURSOR) -> Column:
