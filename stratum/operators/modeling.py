@@ -77,3 +77,50 @@ def join_fanout(
 def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows equal on all of ``columns`` collapse to one."""
     return df.select(*columns).distinct()
+
+
+def hot_keys(df: DataFrame, column: str, share: float = 0.01) -> list:
+    """Values of ``column`` that may be on more than ``share`` of the rows.
+
+    Spark's frequent-items sketch returns a superset of them, at most about
+    ``1 / share`` values, so the list is small whatever the data size.
+    """
+    found = df.stat.freqItems([column], support=share).collect()[0][0]
+    return [v for v in found if v is not None]
+
+
+def salted_lookup(
+    left: DataFrame,
+    dimension: DataFrame,
+    left_on: str,
+    right_on: str,
+    hot: Sequence,
+    buckets: int = 32,
+) -> DataFrame:
+    """Many-to-one left join that spreads each hot key over ``buckets`` tasks.
+
+    Left rows of a hot key get a salt from a hash of the row; the dimension's
+    row for that key is copied once per salt. Every other key keeps salt 0, so
+    the result equals ``join_lookup``; only the hot keys' work is split.
+    """
+    if not hot:
+        return join_lookup(left, dimension, left_on, right_on)
+    salt = "__salt"
+    left_hot = F.col(left_on).isin(list(hot))
+    salted_left = left.withColumn(
+        salt,
+        F.when(left_hot, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets)))
+        .otherwise(F.lit(0))
+        .cast("int"),
+    )
+    copies = F.when(
+        F.col(right_on).isin(list(hot)), F.sequence(F.lit(0), F.lit(buckets - 1))
+    ).otherwise(F.array(F.lit(0)))
+    salted_dim = dimension.select(*dimension.columns, F.explode(copies).alias("__dim_salt"))
+    joined = salted_left.join(
+        salted_dim,
+        (salted_left[left_on] == salted_dim[right_on])
+        & (salted_left[salt] == salted_dim["__dim_salt"]),
+        "left",
+    )
+    return joined.drop(salt, "__dim_salt")

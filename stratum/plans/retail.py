@@ -30,9 +30,11 @@ from stratum.operators.incremental import (
 from stratum.operators.modeling import (
     audit_stamp,
     distinct_rows,
+    hot_keys,
     join_children,
     join_fanout,
     join_lookup,
+    salted_lookup,
 )
 from stratum.schemas import (
     CURSOR,
@@ -152,6 +154,7 @@ def wide_orders(
     stores: DataFrame,
     build_ts: Column,
     bounded_rows: int = BOUNDED_DIMENSION_ROWS,
+    salt_hot_keys: bool = False,
 ) -> DataFrame:
     """Every order joined to its customer, lines, products, store and staff.
 
@@ -161,6 +164,10 @@ def wide_orders(
     customer and store, then orders meet lines on ``order_id``, and the staff
     fan-out comes last as a broadcast join so nothing is ever shuffled on the
     few, skewed store ids.
+
+    Hot customers and products are split by adaptive execution at run time;
+    with ``salt_hot_keys`` they are found up front (frequent-items sketch) and
+    salted instead, for clusters that run without adaptive skew handling.
     """
     head = orders.select(
         "order_id",
@@ -208,8 +215,14 @@ def wide_orders(
         "salary",
         *audit_columns("employee"),
     )
-    lines = join_lookup(lines, prod, "__line_product_id", "product_id")
-    head = join_lookup(head, cust, "__order_customer_id", "customer_id")
+    if salt_hot_keys:
+        hot_products = hot_keys(lines, "__line_product_id")
+        hot_customers = hot_keys(head, "__order_customer_id")
+        lines = salted_lookup(lines, prod, "__line_product_id", "product_id", hot_products)
+        head = salted_lookup(head, cust, "__order_customer_id", "customer_id", hot_customers)
+    else:
+        lines = join_lookup(lines, prod, "__line_product_id", "product_id")
+        head = join_lookup(head, cust, "__order_customer_id", "customer_id")
     head = join_lookup(head, store, "store_id", "__store_key", broadcast_max_rows=bounded_rows)
     wide = join_children(head, lines, "order_id", "__line_order_id")
     wide = join_fanout(wide, staff, "store_id", "__staff_store_id", broadcast_max_rows=bounded_rows)

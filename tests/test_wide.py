@@ -135,3 +135,29 @@ def test_fanout_counts_equal_counts_over_the_wide_table(odd_tables):
     totals = fanout.overcount_totals(wh).collect()[0]
     assert totals["fanned_out_rows"] == wide.count()
     assert totals["fanned_out_total"] == wide.agg(F.sum("total_amount")).collect()[0][0]
+
+
+def test_salted_lookup_equals_plain_join(spark):
+    from stratum.operators.modeling import hot_keys, join_lookup, salted_lookup
+
+    # made-up orders: customer 1 holds a third of them, 0 is unknown, NULL has none
+    rows = [(i, None if i % 11 == 0 else (1 if i % 3 == 0 else i % 7)) for i in range(300)]
+    left = spark.createDataFrame(rows, "order_id bigint, cust bigint")
+    dim = spark.createDataFrame([(k, f"name{k}") for k in range(1, 7)], "customer_id bigint, name string")
+    hot = hot_keys(left, "cust", 0.2)
+    assert 1 in hot
+    salted = salted_lookup(left, dim, "cust", "customer_id", hot, buckets=4)
+    plain = join_lookup(left, dim, "cust", "customer_id")
+    cols = ["order_id", "cust", "customer_id", "name"]
+    assert sorted(salted.select(*cols).collect(), key=str) == sorted(plain.select(*cols).collect(), key=str)
+
+
+def test_wide_build_with_salting_matches(odd_tables):
+    wh, wide = odd_tables
+    t = wh.tables
+    salted = retail.wide_orders(
+        t["orders"], t["customers"], t["order_items"], t["products"], t["employees"],
+        t["stores"], build(), salt_hot_keys=True,
+    )
+    assert salted.columns == wide.columns
+    assert sorted(salted.collect(), key=str) == sorted(wide.collect(), key=str)
