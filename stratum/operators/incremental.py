@@ -170,13 +170,15 @@ def checked_runs(
     files = tuple(sorted(landed.inputFiles()))
     key = (landed.semanticHash(), files, cursor, run, first_run_open) if files else None
     if key is not None and key in _RUN_TABLES:
-        _RUN_TABLES.move_to_end(key)
-        return _RUN_TABLES[key]
+        seen, runs = _RUN_TABLES[key]
+        if seen.sameSemantics(landed):
+            _RUN_TABLES.move_to_end(key)
+            return runs
     runs = bounded_broadcast(
         sync_runs(landed, cursor, run, None, first_run_open).select(run, MARK, MARK_AFTER, FIRST)
     )
     if key is not None:
-        _RUN_TABLES[key] = runs
+        _RUN_TABLES[key] = (landed, runs)
         while len(_RUN_TABLES) > _RUN_TABLES_KEPT:
             _RUN_TABLES.popitem(last=False)
     return runs
@@ -207,7 +209,7 @@ def with_run_marks(
 # Checked run tables, keyed by the landed frame's plan and input files; the
 # least recently used are dropped, so a long-running stream (new files every
 # micro-batch) keeps a bounded number.
-_RUN_TABLES: OrderedDict[tuple, DataFrame] = OrderedDict()
+_RUN_TABLES: OrderedDict[tuple, tuple[DataFrame, DataFrame]] = OrderedDict()
 _RUN_TABLES_KEPT = 64
 
 
