@@ -64,3 +64,19 @@ def test_run_table_is_measured_once_per_landing_frame(warehouse):
 
     landed = warehouse.landed(ORDERS)
     assert checked_runs(landed) is checked_runs(landed)
+
+
+def test_broadcast_only_within_the_bound(spark):
+    from stratum.operators.sizing import bounded_broadcast
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(10).withColumnRenamed("id", "k")
+        within = big.join(bounded_broadcast(small, max_rows=100), "k")
+        beyond = big.join(bounded_broadcast(small, max_rows=5), "k")
+        assert "BroadcastHashJoin" in plan(within)
+        assert "BroadcastHashJoin" not in plan(beyond)
+        assert within.count() == beyond.count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
