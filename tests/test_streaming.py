@@ -65,3 +65,31 @@ def test_landing_quality_independent_of_batching(spark, sf0001, tmp_path):
     assert sum(r[1] for r in results[0]) == landed.count()
     assert sum(r[2] for r in results[0]) == landed.where(F.col("updated_timestamp").isNull()).count()
     assert sum(r[4] for r in results[0]) == landed.count() - landed.drop("synced_at").distinct().count()
+
+
+def test_capture_stream_polls_each_change_once(spark, sf0001, tmp_path):
+    import time
+
+    from stratum.schemas import PRODUCTS, STORES
+    from stratum.sources.landing import read_landing_files
+    from stratum.streaming.capture import StreamingChangeCapture
+
+    sources = {
+        e: (lambda e=e: read_landing(spark, sf0001, e).drop("synced_at").distinct())
+        for e in (STORES, PRODUCTS)
+    }
+    landing = str(tmp_path / "landing")
+    capture = StreamingChangeCapture(spark, sources, landing, str(tmp_path / "state"))
+    query = capture.start(str(tmp_path / "checkpoint"), interval="1 second")
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline and len(query.recentProgress) < 3:
+            time.sleep(1)
+    finally:
+        query.stop()
+    assert len(query.recentProgress) >= 2
+    for entity, source in sources.items():
+        landed = read_landing_files(spark, f"{landing}/{entity.landing}.parquet", entity)
+        expected = source().where(F.col("updated_timestamp").isNotNull()).count()
+        # later polls find nothing new: every change landed exactly once
+        assert landed.count() == landed.drop("synced_at").distinct().count() == expected
