@@ -11,8 +11,8 @@ The rules follow a timestamp-cursor incremental model:
 
 ``replay_upsert`` applies a whole sequence of sync runs in one plan instead of
 one job per run: the mark before run *i* is the running maximum of the cursors
-of all earlier runs, which is a window over one row per run, and the final row
-per key is the newest kept row. That turns hundreds of daily jobs into two
+of all earlier runs, computed over one row per run (see ``sync_runs``), and
+the final row per key is the newest kept row. That turns hundreds of daily jobs into two
 scans of the landing table and one shuffle on the record key.
 """
 
@@ -132,23 +132,43 @@ def sync_runs(
 ) -> DataFrame:
     """One row per sync run with the mark before and after it.
 
-    The frame has one row per distinct run value, so it is bounded by the
-    number of syncs, not by the data; the un-partitioned window below runs
-    over that small frame only.
+    The mark before a run is the greatest cursor of all earlier runs. It is
+    computed in two levels so no step orders all runs in one task: a running
+    maximum within each day of runs (one window partition per day), and a
+    running maximum over one row per day for everything before that day.
     """
     per_run = (
         landed.where(F.col(run).isNotNull())
         .groupBy(run)
         .agg(F.max(cursor).alias(RUN_MAX))
+        .withColumn("__day", F.date_trunc("day", F.col(run)))
     )
-    order = Window.orderBy(run)
-    before = F.max(RUN_MAX).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.max(RUN_MAX).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    in_day = Window.partitionBy("__day").orderBy(run)
+    day_before = F.max(RUN_MAX).over(in_day.rowsBetween(Window.unboundedPreceding, -1))
+    day_through = F.max(RUN_MAX).over(in_day.rowsBetween(Window.unboundedPreceding, 0))
+    first_in_day = F.row_number().over(in_day) == 1
+    runs = per_run.select(
+        run, RUN_MAX, "__day",
+        day_before.alias("__day_before"),
+        day_through.alias("__day_through"),
+        first_in_day.alias("__first_in_day"),
+    )
+    # One row per day: the days' maxima, then their running maximum.
+    days = per_run.groupBy("__day").agg(F.max(RUN_MAX).alias("__day_max"))
+    over_days = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(
+        F.col("__day").alias("__d"),
+        F.max("__day_max").over(over_days).alias("__earlier_days"),
+        (F.row_number().over(Window.orderBy("__day")) == 1).alias("__first_day"),
+    )
+    runs = runs.join(days, runs["__day"] == days["__d"])
+    before = F.greatest(F.col("__earlier_days"), F.col("__day_before"))
+    after = F.greatest(F.col("__earlier_days"), F.col("__day_through"))
     if start_mark is not None:
         before = F.greatest(before, start_mark)
         after = F.greatest(after, start_mark)
-    first = (F.row_number().over(order) == 1) if first_run_open else F.lit(False)
-    return per_run.select(
+    first = (F.col("__first_day") & F.col("__first_in_day")) if first_run_open else F.lit(False)
+    return runs.select(
         run,
         F.coalesce(before, floor_timestamp()).alias(MARK),
         F.coalesce(after, floor_timestamp()).alias(MARK_AFTER),

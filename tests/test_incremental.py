@@ -114,3 +114,27 @@ def test_replay_matches_run_by_run_on_random_runs(spark, runs):
     expected = values(run_by_run(landed), "k", "v", "updated_timestamp")
     assert values(replay_upsert(landed, "k"), "k", "v", "updated_timestamp") == expected
 
+
+
+def test_marks_across_runs_within_one_day(spark):
+    from datetime import timedelta
+
+    from helpers import KV_SCHEMA
+
+    # five runs: three in one day, two on the next
+    times = [day(10), day(10) + timedelta(hours=1), day(10) + timedelta(hours=5), day(11), day(11) + timedelta(hours=2)]
+    runs = [
+        [(1, "a", 1), (2, "b", 3)],
+        [(1, "a2", 2), (2, "b2", 3), (3, "c", 1)],
+        [(3, "c2", 4), (1, "a3", 3)],
+        [(2, "b3", 4), (4, "d", 5)],
+        [(4, "d2", 5), (1, "a4", 6)],
+    ]
+    rows = [(k, v, day(c), times[i]) for i, run in enumerate(runs) for k, v, c in run]
+    landed = spark.createDataFrame(rows, KV_SCHEMA)
+    expected = values(run_by_run(landed), "k", "v", "updated_timestamp")
+    assert values(replay_upsert(landed, "k"), "k", "v", "updated_timestamp") == expected
+    from stratum.operators.incremental import MARK, sync_runs
+
+    marks = [utc(r[MARK]) for r in sorted(sync_runs(landed).collect(), key=lambda r: r["synced_at"])]
+    assert marks[1:] == [day(3), day(3), day(4), day(5)]
