@@ -138,3 +138,19 @@ def test_marks_across_runs_within_one_day(spark):
 
     marks = [utc(r[MARK]) for r in sorted(sync_runs(landed).collect(), key=lambda r: r["synced_at"])]
     assert marks[1:] == [day(3), day(3), day(4), day(5)]
+
+
+def test_cursor_ordered_batches_equal_one_full_load(spark):
+    import random
+
+    rng = random.Random(3)
+    # made-up changes with distinct cursors, cut into runs in cursor order
+    changes = sorted(
+        ((rng.randint(1, 15), f"v{i}", c) for i, c in enumerate(rng.sample(range(1, 400), 120))),
+        key=lambda r: r[2],
+    )
+    runs = [changes[i : i + 17] for i in range(0, len(changes), 17)]
+    landed = kv_runs(spark, runs)
+    full = latest_per_key(landed, ["k"], newest_first())
+    cols = ("k", "v", "updated_timestamp")
+    assert values(replay_upsert(landed, "k"), *cols) == values(full, *cols)
