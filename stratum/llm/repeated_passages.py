@@ -31,7 +31,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from stratum.llm.shingles import run_hashes, word_hashes
 from stratum.llm.storage import stored
@@ -70,27 +69,27 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ``windows`` has a bit for each window of the passage.
     """
     names = ["anchor", "piece", "doc_id", "start", "windows", "passage"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
     for batch in batches:
-        rows: list[list] = [[] for _ in names]
-        for doc, text, recurring in zip(batch["doc_id"], batch["text"], batch["recurring"], strict=True):
-            words, doc = _words(text), doc.as_py()
+        for doc, text, recurring in zip(batch["doc_id"].to_pylist(), batch["text"], batch["recurring"], strict=True):
+            words = _words(text)
             anchors = _anchors(words)
             wanted = np.isin(anchors, recurring.values.to_numpy())
-            change = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
-            for begin, end in zip([0, *change.tolist()], [*change.tolist(), len(anchors)], strict=True):
-                if end == begin or not wanted[begin]:
-                    continue
-                for start in range(begin, end, RUNS):
-                    stop = min(start + RUNS, end)
-                    passage = b" ".join(words[start : stop + WINDOW - 1])
-                    piece = xxh3_64_intdigest(passage) - (1 << 63)
-                    for column, value in zip(rows, (int(anchors[begin]), piece, doc, start, (1 << (stop - start)) - 1, passage), strict=True):
-                        column.append(value)
-            if len(rows[0]) > 20_000:
-                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(rows, kinds, strict=True)], names)
-                rows = [[] for _ in names]
-        yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(rows, kinds, strict=True)], names)
+            if not wanted.any():
+                continue
+            begins = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
+            sizes = np.diff(np.r_[begins, len(anchors)])
+            begins, sizes = begins[wanted[begins]], sizes[wanted[begins]]
+            pieces = -(-sizes // RUNS)
+            nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            starts = np.repeat(begins, pieces) + nth * RUNS
+            windows = np.minimum(np.repeat(sizes, pieces) - nth * RUNS, RUNS)
+            ends = (starts + windows + WINDOW - 1).tolist()
+            passages = [b" ".join(words[i:k]) for i, k in zip(starts.tolist(), ends, strict=True)]
+            columns = [
+                anchors[starts], word_hashes(passages).view(np.int64), np.full(len(starts), doc), starts.astype(np.int32),
+                (1 << windows) - 1,
+            ]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(passages, pa.binary())], names)
 
 
 def _repeats(passages: list[tuple[int, int, int, bytes]]) -> list[int]:
@@ -116,39 +115,33 @@ def _repeats(passages: list[tuple[int, int, int, bytes]]) -> list[int]:
 def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Adds ``repeated`` to passages that come sorted by anchor.
 
-    An anchor with one passage only has nothing to compare. The others are
-    gathered, anchor by anchor, until there are enough for an automaton.
+    An anchor with one passage only has nothing to compare. The others (and those
+    at the ends of a batch, whose anchor may go on) are gathered, anchor by anchor,
+    until there are enough for an automaton.
     """
 
-    def result(rows: list, repeated: list[int]) -> pa.RecordBatch:
-        anchor, piece, doc = ([r[i] for r in rows] for i in range(3))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(x, pa.int64()) for x in (anchor, piece, doc, repeated)], ["anchor", "piece", "first_doc", "repeated"]
-        )
+    names = ["anchor", "piece", "first_doc", "repeated"]
 
-    def groups() -> Iterator[list]:
-        group: list = []
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if group and group[0][0] != row[0]:
-                    yield group
-                    group = []
-                group.append(row)
-        if group:
-            yield group
-
-    alone, several = [], []
-    for group in groups():
-        (alone if len(group) == 1 else several).extend(group)
-        if len(alone) > PASSAGES_IN_AUTOMATON:
-            yield result(alone, [0] * len(alone))
-            alone = []
-        if len(several) > PASSAGES_IN_AUTOMATON:
-            yield result(several, _repeats(several))
-            several = []
-    yield result(alone, [0] * len(alone))
-    if several:
-        yield result(several, _repeats(several))
+    def compared(rows: list[tuple]) -> pa.RecordBatch:
+        columns = [*zip(*(r[:3] for r in rows), strict=True), _repeats(rows)]
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names)
+
+    rows: list[tuple] = []
+    for batch in batches:
+        anchors = batch["anchor"].to_numpy()
+        same = np.r_[True, anchors[1:] == anchors[:-1], True]
+        alone = ~(same[1:] | same[:-1])
+        single = batch.filter(pa.array(alone))
+        none = pa.array(np.zeros(len(single), np.int64))
+        yield pa.RecordBatch.from_arrays([*single.columns[:3], none], names)
+        others = batch.filter(pa.array(~alone))
+        for row in zip(*(c.to_pylist() for c in others.columns), strict=True):
+            if len(rows) >= PASSAGES_IN_AUTOMATON and rows[-1][0] != row[0]:
+                yield compared(rows)
+                rows = []
+            rows.append(row)
+    if rows:
+        yield compared(rows)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
