@@ -18,7 +18,6 @@ scans of the landing table and one shuffle on the record key.
 
 from __future__ import annotations
 
-from collections import OrderedDict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -181,27 +180,10 @@ def checked_runs(
     landed: DataFrame, cursor: str = CURSOR, run: str = RUN, first_run_open: bool = True
 ) -> DataFrame:
     """The run table of ``landed`` (run, mark before, mark after, first-run flag),
-    computed once, size-checked and marked for broadcast.
-
-    Kept per session for frames with the same plan and the same input files,
-    so a refresh measures each landing table once; a new file in the landing
-    folder changes the input files and so gives a fresh table.
-    """
-    files = tuple(sorted(landed.inputFiles()))
-    key = (landed.semanticHash(), files, cursor, run, first_run_open) if files else None
-    if key is not None and key in _RUN_TABLES:
-        seen, runs = _RUN_TABLES[key]
-        if seen.sameSemantics(landed):
-            _RUN_TABLES.move_to_end(key)
-            return runs
-    runs = bounded_broadcast(
+    computed once, size-checked and marked for broadcast."""
+    return bounded_broadcast(
         sync_runs(landed, cursor, run, None, first_run_open).select(run, MARK, MARK_AFTER, FIRST)
     )
-    if key is not None:
-        _RUN_TABLES[key] = (landed, runs)
-        while len(_RUN_TABLES) > _RUN_TABLES_KEPT:
-            _RUN_TABLES.popitem(last=False)
-    return runs
 
 
 def with_run_marks(
@@ -226,13 +208,6 @@ def with_run_marks(
     return landed.join(runs, run).select(*landed.columns, MARK, FIRST)
 
 
-# Checked run tables, keyed by the landed frame's plan and input files; the
-# least recently used are dropped, so a long-running stream (new files every
-# micro-batch) keeps a bounded number.
-_RUN_TABLES: OrderedDict[tuple, tuple[DataFrame, DataFrame]] = OrderedDict()
-_RUN_TABLES_KEPT = 64
-
-
 def kept_condition(cursor: str = CURSOR) -> Column:
     """True for rows a run applies: all first-run rows, then cursor > mark."""
     return F.col(FIRST) | F.coalesce(F.col(cursor) > F.col(MARK), F.lit(False))

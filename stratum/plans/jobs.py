@@ -138,16 +138,23 @@ class HistoryJob:
         closed = self.store.spark.read.schema(current.schema).parquet(*deltas)
         return closed.unionByName(current)
 
-    def run(self, landed: DataFrame, start: Commit | None) -> DataFrame:
-        """Snapshot the runs after ``start`` (the silver commit before them)."""
+    def run(self, landed: DataFrame) -> DataFrame:
+        """Snapshot every landed run after the last one in the history.
+
+        The history keeps its own progress and high-water mark. So it misses
+        nothing when the silver table was committed in an earlier attempt that
+        stopped before the history was written.
+        """
         current, commit = self.open_versions()
         rows = conform(landed, self.entity)
-        if start is not None and start.last_run is not None:
-            rows = rows.where(F.col(RUN) > as_column(start.last_run))
-        last_run = _collect_scalar(rows.agg(F.max(RUN)))
+        if commit is not None and commit.last_run is not None:
+            rows = rows.where(F.col(RUN) > as_column(commit.last_run))
+        last_run, newest = rows.agg(F.max(RUN), F.max(CURSOR)).collect()[0]
         if last_run is None and current is not None:
             return self.history()
-        start_mark = as_column(start.mark) if start is not None and start.mark else None
+        before = None if commit is None else commit.mark
+        mark = max((m for m in (before, newest) if m is not None), default=None)
+        start_mark = None if before is None else as_column(before)
         merged = scd2_replay(
             rows,
             self.entity.key,
@@ -163,7 +170,7 @@ class HistoryJob:
             note="closed", version=version,
         )
         self.store.write(
-            self.table, merged.where(is_open()), last_run=last_run, note="open", version=version
+            self.table, merged.where(is_open()), last_run=last_run, mark=mark, note="open", version=version
         )
         return self.history()
 
@@ -204,7 +211,6 @@ def gated_refresh(
         )
 
     landed = {name: read_landing(spark, landing_dir, e) for name, e in ENTITIES.items()}
-    before = {e.name: store.latest_commit(e.silver) for e in HISTORY_ENTITIES}
     # The six silver jobs are independent: submit them together so the
     # cluster runs their stages side by side.
     silver = concurrently(
@@ -254,8 +260,8 @@ def gated_refresh(
 
     jobs = {name: (lambda n=name, d=df: rebuild(n, d)) for name, df in gold.items()}
     jobs.update(
-        {f"snapshot_{e.name}": (lambda e=e: HistoryJob(store, e, run_clock).run(
-            landed[e.name], before[e.name])) for e in HISTORY_ENTITIES}
+        {f"snapshot_{e.name}": (lambda e=e: HistoryJob(store, e, run_clock).run(landed[e.name]))
+                 for e in HISTORY_ENTITIES}
     )
     done = concurrently(jobs)
     written = {name: done[name] for name in gold}

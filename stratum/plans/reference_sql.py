@@ -81,11 +81,46 @@ def dimension_sql(entity: Entity) -> str:
     )
 
 
+# Columns that several entities have; the wide table puts the entity's name before them.
+SHARED_COLUMNS = {
+    "first_name", "last_name", "email", "phone", "city", "province", "country",
+    "created_timestamp", "updated_timestamp", "is_active", "processed_at",
+}
+# Ids that the wide table takes from another entity.
+FOREIGN_IDS = {
+    "orders": {"customer_id"}, "order_items": {"order_id", "product_id"},
+    "employees": {"store_id"}, "stores": {"store_id"},
+}
+
+
+def _wide_columns(name: str) -> list[str]:
+    entity = ENTITIES[name]
+    singular = entity.key.removesuffix("_id")
+    columns = [c for c in [*entity.columns, "processed_at"] if c != RUN and c not in FOREIGN_IDS.get(name, ())]
+    return [f"{name}.{c} AS {singular}_{c}" if c in SHARED_COLUMNS else f"{name}.{c}" for c in columns]
+
+
+def wide_sql() -> str:
+    """Every order with its customer, lines, products, store and all staff of that store."""
+    columns = [*_wide_columns("orders"), f"{build_clock()} AS obt_b_processed_at"]
+    for name in ("customers", "order_items", "products", "employees", "stores"):
+        columns += _wide_columns(name)
+    return f"""
+        SELECT {", ".join(columns)}
+        FROM silver_orders AS orders
+        LEFT JOIN silver_customers AS customers ON orders.customer_id = customers.customer_id
+        LEFT JOIN silver_order_items AS order_items ON orders.order_id = order_items.order_id
+        LEFT JOIN silver_products AS products ON order_items.product_id = products.product_id
+        LEFT JOIN silver_stores AS stores ON orders.store_id = stores.store_id
+        LEFT JOIN silver_employees AS employees ON orders.store_id = employees.store_id
+    """
+
+
 def warehouse_ctes() -> list[str]:
     """Named statements of every warehouse table, in dependency order."""
     parts = [f"{e.silver} AS ({silver_sql(e)})" for e in ENTITIES.values()]
     parts += [f"snapshot_{n} AS ({snapshot_sql(ENTITIES[n])})" for n in HISTORY_ENTITIES]
-    parts.append(f"wide_orders AS ({load('wide_orders').format(**_clocks())})")
+    parts.append(f"wide_orders AS ({wide_sql()})")
     parts += [f"dim_{n} AS ({dimension_sql(ENTITIES[n])})" for n in HISTORY_ENTITIES]
     parts.append(load("gold_tables").format(**_clocks()))
     for name, entity in (("orders_before_split", ORDERS), ("customers_before_split", CUSTOMERS)):
@@ -146,6 +181,8 @@ def statement(query: str) -> str | None:
             wide=load("wide_layer_tests"),
             gold=load("gold_layer_tests"),
         ))
+    if query == "wide_orders":
+        return with_warehouse("SELECT * FROM wide_orders")
     if not (SQL_DIR / f"{query}.sql").exists():
         return None
     body = load(query)

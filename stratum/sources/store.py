@@ -14,6 +14,7 @@ is ever read and no run is applied twice.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
@@ -59,19 +60,24 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._marked = False
+        self._marking = threading.Lock()
 
     def _ensure_marker(self) -> None:
         """A commit record of the store itself, so listing commits never reads
-        a missing path (a failed read would only mean "no commits yet")."""
-        if self._marked:
-            return
+        a missing path (a failed read would only mean "no commits yet").
+        Jobs that start together wait for the first one to write it."""
+        with self._marking:
+            if not self._marked:
+                self._write_marker()
+                self._marked = True
+
+    def _write_marker(self) -> None:
         record = self.spark.createDataFrame(
             [("_store", -1, None, None, 0, datetime.now().astimezone(), "store")], COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("overwrite").option(
             "timestampFormat", RECORD_TIMESTAMP_FORMAT
         ).json(f"{self.root}/_store/_commits/v=0")
-        self._marked = True
 
     def data_path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v={version}"

@@ -52,10 +52,9 @@ class StreamingSilver:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         clock = batch_clock()
         silver = SilverJob(self.store, self.entity, clock)
-        before = self.store.latest_commit(self.entity.silver)
         silver.run(batch)
         if self.with_history:
-            HistoryJob(self.store, self.entity, clock).run(batch, before)
+            HistoryJob(self.store, self.entity, clock).run(batch)
 
     def start(
         self, stream: DataFrame, checkpoint_location: str, available_now: bool = True

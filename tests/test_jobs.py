@@ -135,13 +135,11 @@ def test_history_commits_append_closed_versions(spark, sf0001, tmp_path):
     landed = read_landing(spark, sf0001, CUSTOMERS)
     store = TableStore(spark, str(tmp_path / "store"))
     silver_job, history_job = SilverJob(store, CUSTOMERS), HistoryJob(store, CUSTOMERS)
-    before = store.latest_commit(CUSTOMERS.silver)
     silver_job.run(landed, until=STOP)
-    history_job.run(landed.where(F.col("synced_at") <= F.lit(STOP)), before)
+    history_job.run(landed.where(F.col("synced_at") <= F.lit(STOP)))
     first_closed = store.read("snapshot_customers_closed", 0).count()
-    middle = store.latest_commit(CUSTOMERS.silver)
     silver_job.run(landed)
-    history = history_job.run(landed, middle)
+    history = history_job.run(landed)
     cols = ["customer_id", "first_name", "updated_timestamp", "valid_from", "valid_to"]
     assert values(history, *cols) == values(scd2_replay(landed, "customer_id"), *cols)
     # the second commit wrote only versions closed by its own runs
@@ -149,3 +147,20 @@ def test_history_commits_append_closed_versions(spark, sf0001, tmp_path):
     assert second_closed.join(store.read("snapshot_customers_closed", 0), cols, "inner").count() == 0
     assert first_closed + second_closed.count() == history.where(
         F.year("valid_to") < 9999).count()
+
+
+def test_history_survives_a_stop_after_the_silver_commit(spark, sf0001, tmp_path):
+    """Silver moves on alone for some syncs; the history then catches up with all of them."""
+    from stratum.operators.history import scd2_replay
+    from stratum.plans.jobs import HistoryJob
+    from stratum.schemas import CUSTOMERS
+
+    landed = read_landing(spark, sf0001, CUSTOMERS)
+    store = TableStore(spark, str(tmp_path / "store"))
+    SilverJob(store, CUSTOMERS).run(landed, until=STOP)
+    silver = SilverJob(store, CUSTOMERS).run(landed)
+    history = HistoryJob(store, CUSTOMERS).run(landed)
+    cols = ["customer_id", "first_name", "updated_timestamp", "valid_from", "valid_to"]
+    assert values(history, *cols) == values(scd2_replay(landed, "customer_id"), *cols)
+    current = history.where(F.year("valid_to") == 9999)
+    assert values(current, "customer_id") == values(silver, "customer_id")

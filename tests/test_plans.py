@@ -59,11 +59,16 @@ def test_order_headers_drop_the_fan_out_joins(warehouse):
     assert "LeftOuter" not in text
 
 
-def test_run_table_is_measured_once_per_landing_frame(warehouse):
-    from stratum.operators.incremental import checked_runs
-
-    landed = warehouse.landed(ORDERS)
-    assert checked_runs(landed) is checked_runs(landed)
+def test_a_replaced_landing_file_brings_its_new_sync(spark, tmp_path):
+    """The file keeps its name, so nothing known about the old one may be reused."""
+    from helpers import kv_runs, values
+    from stratum.operators.incremental import replay_upsert
+
+    runs, path = [[(1, "a", 1)], [(2, "b", 2)]], str(tmp_path / "landing.parquet")
+    for n in (1, 2):
+        kv_runs(spark, runs[:n]).coalesce(1).write.mode("overwrite").parquet(path)
+        table = replay_upsert(spark.read.parquet(path), "k")
+        assert values(table, "k", "v") == [(1, "a"), (2, "b")][:n]
 
 
 def test_broadcast_only_within_the_bound(spark):
