@@ -15,9 +15,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.functions.columns import as_column
+from stratum.functions.columns import as_column, floor_timestamp
 from stratum.operators.checks import ERROR
-from stratum.operators.history import is_open, scd2_replay
+from stratum.operators.history import is_open, scd2_apply, scd2_replay
+from stratum.operators.incremental import STAMP, latest_per_key, newest_first
 from stratum.plans import retail
 from stratum.plans.suites import gold_suite, silver_suite, wide_suite
 from stratum.schemas import CURSOR, CUSTOMERS, EMPLOYEES, ENTITIES, PRODUCTS, RUN, STORES, Entity
@@ -39,6 +40,32 @@ def _collect_scalar(df: DataFrame) -> object:
     return row[0]
 
 
+def mark_before(rows: DataFrame, last_run: datetime, commit: Commit | None) -> datetime | None:
+    """The high-water mark that applied before ``last_run``; None for the first run."""
+    if commit is not None and commit.last_run == last_run:
+        return commit.run_mark
+    earlier = rows.where(F.col(RUN) < as_column(last_run))
+    runs, newest = earlier.agg(
+        F.count(F.lit(1)), F.coalesce(F.max(CURSOR), floor_timestamp())
+    ).collect()[0]
+    if commit is None or commit.last_run is None:
+        return newest if runs else None
+    return newest if commit.mark is None else max(newest, commit.mark)
+
+
+def rest_of_run(rows: DataFrame, commit: Commit) -> DataFrame:
+    """Rows of the last committed run that its own rules keep.
+
+    A sync may land as many files, and a stream may read them in several
+    micro-batches. The later ones are judged by the mark from before the sync,
+    as they would have been in one batch with the first.
+    """
+    rest = rows.where(F.col(RUN) == as_column(commit.last_run))
+    if commit.run_mark is None:
+        return rest
+    return rest.where(F.col(CURSOR) > as_column(commit.run_mark))
+
+
 class SilverJob:
     """Incremental upsert of one landing table into its keyed silver table."""
 
@@ -69,13 +96,36 @@ class SilverJob:
             rows = rows.where(F.col(RUN) > as_column(commit.last_run))
         return rows
 
-    def run(self, landed: DataFrame, until: datetime | None = None) -> DataFrame:
+    def with_rest(self, previous: DataFrame, rest: DataFrame) -> DataFrame:
+        """``previous`` with more rows of its last run; equal rows keep their stamp."""
+        clock = self.run_clock(F.col(RUN)) if self.run_clock is not None else F.col(RUN)
+        late = rest.withColumn(STAMP, clock).select(*previous.columns)
+        both = previous.withColumn("_late", F.lit(False)).unionByName(
+            late.withColumn("_late", F.lit(True))
+        )
+        ties = [c for c in self.entity.columns if c not in (self.entity.key, CURSOR, RUN)]
+        order = newest_first(CURSOR, RUN, [*ties, "_late"])
+        return latest_per_key(both, [self.entity.key], order).drop("_late")
+
+    def run(
+        self, landed: DataFrame, until: datetime | None = None, only_new: bool = False
+    ) -> DataFrame:
         """Apply every pending run (up to ``until`` inclusive) and commit.
 
         Returns the committed silver table. With nothing pending the table is
-        returned unchanged and no version is written.
+        returned unchanged and no version is written. ``only_new`` says that
+        ``landed`` is a micro-batch, not the whole landing table: its rows of
+        the last committed run are then the rest of that run, and are applied.
         """
         previous, commit = self.current()
+        if only_new and commit is not None and commit.last_run is not None:
+            rest = rest_of_run(conform(landed, self.entity), commit)
+            if not rest.isEmpty():
+                written = self.store.write(
+                    self.table, self.with_rest(previous, rest), last_run=commit.last_run,
+                    mark_column=CURSOR, note="rest of run", run_mark=commit.run_mark,
+                )
+                previous, commit = self.store.read(self.table, written.version), written
         rows = self.pending(landed, commit)
         if until is not None:
             rows = rows.where(F.col(RUN) <= as_column(until))
@@ -87,9 +137,12 @@ class SilverJob:
                 self.store.write(self.table, empty, mark_column=CURSOR, note="empty")
                 return self.store.read(self.table)
             return previous
+        if commit is not None and commit.last_run is None:
+            previous = None  # nothing had landed before: this is the first run
         table = retail.silver_table(rows, self.entity, previous, self.run_clock)
         written = self.store.write(
-            self.table, table, last_run=last_run, mark_column=CURSOR, note="upsert"
+            self.table, table, last_run=last_run, mark_column=CURSOR, note="upsert",
+            run_mark=mark_before(rows, last_run, commit),
         )
         return self.store.read(self.table, written.version)
 
@@ -138,13 +191,44 @@ class HistoryJob:
         closed = self.store.spark.read.schema(current.schema).parquet(*deltas)
         return closed.unionByName(current)
 
-    def run(self, landed: DataFrame) -> DataFrame:
+    def _write(self, merged: DataFrame, version: int, **progress) -> None:
+        """Commit a merge result: closed versions first, then the open ones."""
+        self.store.write(
+            self.closed_table, merged.where(~is_open()), last_run=progress["last_run"],
+            note="closed", version=version,
+        )
+        self.store.write(self.table, merged.where(is_open()), note="open", version=version, **progress)
+
+    def _add_rest(self, landed: DataFrame) -> None:
+        """Observe the rows of the last committed run that arrived after it."""
+        current, commit = self.open_versions()
+        if commit is None or commit.last_run is None:
+            return
+        rest = rest_of_run(conform(landed, self.entity), commit)
+        newest, rows = rest.agg(F.max(CURSOR), F.count(F.lit(1))).collect()[0]
+        if not rows:
+            return
+        ties = [c for c in self.entity.columns if c not in (self.entity.key, CURSOR, RUN)]
+        states = latest_per_key(rest, [self.entity.key], newest_first(CURSOR, None, ties))
+        clock = self.run_clock(F.col(RUN)) if self.run_clock is not None else F.col(RUN)
+        merged = scd2_apply(current, states.withColumn(STAMP, clock).drop(RUN), self.entity.key)
+        mark = max((m for m in (commit.mark, newest) if m is not None), default=None)
+        self._write(
+            merged, commit.version + 1, last_run=commit.last_run, mark=mark, run_mark=commit.run_mark
+        )
+
+    def run(self, landed: DataFrame, only_new: bool = False) -> DataFrame:
         """Snapshot every landed run after the last one in the history.
 
         The history keeps its own progress and high-water mark. So it misses
         nothing when the silver table was committed in an earlier attempt that
-        stopped before the history was written.
+        stopped before the history was written. With ``only_new``, ``landed`` is
+        a micro-batch whose rows of the last committed run are the rest of it.
+        They count as one more snapshot: a key that changed twice within a sync
+        read in two batches gets a version for each state.
         """
+        if only_new:
+            self._add_rest(landed)
         current, commit = self.open_versions()
         rows = conform(landed, self.entity)
         if commit is not None and commit.last_run is not None:
@@ -165,13 +249,8 @@ class HistoryJob:
             run_clock=self.run_clock,
         )
         version = 0 if commit is None else commit.version + 1
-        self.store.write(
-            self.closed_table, merged.where(~is_open()), last_run=last_run,
-            note="closed", version=version,
-        )
-        self.store.write(
-            self.table, merged.where(is_open()), last_run=last_run, mark=mark, note="open", version=version
-        )
+        run_mark = None if last_run is None else mark_before(rows, last_run, commit)
+        self._write(merged, version, last_run=last_run, mark=mark, run_mark=run_mark)
         return self.history()
 
 

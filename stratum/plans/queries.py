@@ -17,7 +17,7 @@ from stratum.functions.columns import as_column, floor_timestamp
 from stratum.operators import checks as chk
 from stratum.operators import explore, history, landing_quality
 from stratum.plans import fanout, jobs
-from stratum.plans.jobs import SilverJob
+from stratum.plans.jobs import HistoryJob, SilverJob
 from stratum.plans.retail import Warehouse, silver_full_refresh, union_all
 from stratum.plans.suites import WIDE_IDS, gold_suite, silver_suite
 from stratum.schemas import (
@@ -31,9 +31,10 @@ from stratum.schemas import (
     REFERENCES,
     RUN,
     STORES,
+    Entity,
 )
 from stratum.session import work_root
-from stratum.sources.cdc import cdc_extract
+from stratum.sources.cdc import ChangeCapture, cdc_extract
 from stratum.sources.landing import read_landing, read_landing_files
 from stratum.sources.store import TableStore
 
@@ -48,68 +49,86 @@ def silver_lazy(spark: SparkSession, landing_dir: str, entity: str) -> DataFrame
     return Warehouse(spark, landing_dir).silver(ENTITIES[entity])
 
 
-def silver_orders_full_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+def _rebuilt(spark: SparkSession, table: str, df: DataFrame, root: str | None) -> DataFrame:
+    """Replace a stored table whole and return what was written."""
+    store = TableStore(spark, root or work_root(spark, table))
+    commit = store.write(table, df, note="rebuild")
+    return store.read(table, commit.version)
+
+
+def silver_orders_full_refresh(
+    spark: SparkSession, landing_dir: str, root: str | None = None
+) -> DataFrame:
     """Silver orders rebuilt over every landed row as one batch, no mark."""
     wh = Warehouse(spark, landing_dir)
-    return silver_full_refresh(wh.landed(ORDERS), ORDERS, wh.build_ts(ORDERS))
+    orders = silver_full_refresh(wh.landed(ORDERS), ORDERS, wh.build_ts(ORDERS))
+    return _rebuilt(spark, ORDERS.silver, orders, root)
 
 
-# -- wide and gold ---------------------------------------------------------------------
+# -- wide and gold: each query replaces its table under ``root`` --------------------------
 
 
-def wide_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).wide()
+def wide_orders(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    return _rebuilt(spark, "wide_orders", Warehouse(spark, landing_dir).wide(), root)
 
 
-def dim_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).dim(CUSTOMERS)
+def dim_customers(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    return _rebuilt(spark, "dim_customers", Warehouse(spark, landing_dir).dim(CUSTOMERS), root)
 
 
-def dim_stores(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).dim(STORES)
+def dim_stores(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    return _rebuilt(spark, "dim_stores", Warehouse(spark, landing_dir).dim(STORES), root)
 
 
-def dim_products(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).dim(PRODUCTS)
+def dim_products(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    return _rebuilt(spark, "dim_products", Warehouse(spark, landing_dir).dim(PRODUCTS), root)
 
 
-def dim_employees(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).dim(EMPLOYEES)
+def dim_employees(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    return _rebuilt(spark, "dim_employees", Warehouse(spark, landing_dir).dim(EMPLOYEES), root)
 
 
-def order_headers(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).order_headers()
+def order_headers(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    return _rebuilt(spark, "order_headers", Warehouse(spark, landing_dir).order_headers(), root)
 
 
-def fact_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).fact_orders()
+def fact_orders(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    return _rebuilt(spark, "fact_orders", Warehouse(spark, landing_dir).fact_orders(), root)
 
 
-def fact_order_items(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).fact_order_items()
+def fact_order_items(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    return _rebuilt(spark, "fact_order_items", Warehouse(spark, landing_dir).fact_order_items(), root)
 
 
-def fact_orders_per_order(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).fact_orders_per_order()
+def fact_orders_per_order(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    return _rebuilt(spark, "fact_orders_per_order", Warehouse(spark, landing_dir).fact_orders_per_order(), root)
 
 
 # -- history --------------------------------------------------------------------------
 
 
-def snapshot_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).snapshot(CUSTOMERS)
+def _history_job(
+    spark: SparkSession, landing_dir: str, entity: Entity, root: str | None
+) -> DataFrame:
+    """Advance the stored history by every sync it lacks; a rerun adds nothing."""
+    store = TableStore(spark, root or work_root(spark, f"snapshot_{entity.name}"))
+    return HistoryJob(store, entity).run(read_landing(spark, landing_dir, entity))
 
 
-def snapshot_stores(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).snapshot(STORES)
+def snapshot_customers(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    return _history_job(spark, landing_dir, CUSTOMERS, root)
 
 
-def snapshot_products(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).snapshot(PRODUCTS)
+def snapshot_stores(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    return _history_job(spark, landing_dir, STORES, root)
 
 
-def snapshot_employees(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).snapshot(EMPLOYEES)
+def snapshot_products(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    return _history_job(spark, landing_dir, PRODUCTS, root)
+
+
+def snapshot_employees(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    return _history_job(spark, landing_dir, EMPLOYEES, root)
 
 
 def snapshot_active_versions(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -608,13 +627,23 @@ def bronze_cdc_extract(
     landing_dir: str,
     checkpoint: datetime = CDC_CHECKPOINT,
     upper: datetime = CDC_UPPER,
+    root: str | None = None,
 ) -> DataFrame:
-    """Order changes in one capture window, with the checkpoint they advance to.
+    """Append one window of order changes to a landing table and return them.
 
-    The landed orders stand in for the source's change log.
+    The landed orders stand in for the source's change log. ``checkpoint`` is
+    where the capture starts when ``root`` holds no checkpoint yet; the stored
+    one advances only after the append, so a restart repeats or adds nothing.
     """
+    root = root or work_root(spark, "capture")
+    landing = f"{root}/{ORDERS.landing}.parquet"
     source = read_landing(spark, landing_dir, ORDERS).drop(RUN)
-    return cdc_extract(source, checkpoint, upper)
+    capture = ChangeCapture(spark, f"{root}/_checkpoints")
+    if capture.stored_checkpoint(ORDERS) is None:
+        capture.advance(ORDERS, checkpoint, checkpoint, checkpoint)
+    capture.run(source, ORDERS, landing, upper)
+    landed = read_landing_files(spark, landing, ORDERS).drop(RUN)
+    return cdc_extract(landed, checkpoint, upper)
 
 
 def silver_over_landing_files(

@@ -108,7 +108,8 @@ class ChangeCapture:
     def _path(self, entity: Entity) -> str:
         return f"{self.state_root}/{entity.name}"
 
-    def checkpoint(self, entity: Entity) -> datetime:
+    def stored_checkpoint(self, entity: Entity) -> datetime | None:
+        """The greatest cursor captured so far; None before the first capture."""
         rows = (
             self.spark.read.schema(CHECKPOINT_SCHEMA)
             .option("recursiveFileLookup", True)
@@ -118,8 +119,19 @@ class ChangeCapture:
             )
         )
         latest = rows.where(F.col("table_name") == entity.name).agg(F.max("checkpoint"))
-        value = latest.collect()[0][0]
-        return value if value is not None else FLOOR
+        return latest.collect()[0][0]
+
+    def advance(
+        self, entity: Entity, checkpoint: datetime, upper: datetime, synced_at: datetime
+    ) -> None:
+        """Store a checkpoint; call it only after the rows up to it are appended."""
+        record = self.spark.createDataFrame(
+            [(entity.name, checkpoint, upper, synced_at)], CHECKPOINT_SCHEMA
+        )
+        stamp = synced_at.strftime("%Y%m%dT%H%M%S%f")
+        record.coalesce(1).write.mode("overwrite").option(
+            "timestampFormat", RECORD_TIMESTAMP_FORMAT
+        ).json(f"{self._path(entity)}/at={stamp}")
 
     def run(
         self,
@@ -129,25 +141,26 @@ class ChangeCapture:
         upper: datetime | None = None,
         synced_at: datetime | None = None,
     ) -> int:
-        """Append the rows changed since the stored checkpoint; returns the count."""
+        """Append the rows changed since the stored checkpoint; returns the count.
+
+        The first capture copies the whole table up to ``upper``, rows without a
+        cursor included; later ones can't tell whether such a row changed.
+        """
         upper = upper or datetime.now(timezone.utc)
         synced_at = synced_at or upper
-        start = self.checkpoint(entity)
-        rows = changed_rows(conform_source(source, entity), start, upper)
+        start = self.stored_checkpoint(entity)
+        rows = conform_source(source, entity)
+        if start is None:
+            rows = rows.where(F.col(CURSOR).isNull() | (F.col(CURSOR) <= as_column(upper)))
+        else:
+            rows = changed_rows(rows, start, upper)
         batch = conform(rows.withColumn(RUN, as_column(synced_at)), entity)
         # Count and newest cursor are observed during the append itself.
         seen = Observation(f"capture_{entity.name}_{uuid.uuid4().hex}")
         batch = batch.observe(seen, F.count(F.lit(1)).alias("rows"), F.max(CURSOR).alias("newest"))
         batch.write.mode("append").parquet(landing_path)
         stats = seen.get
-        newest = stats["newest"] if stats["newest"] is not None else start
-        record = self.spark.createDataFrame(
-            [(entity.name, newest, upper, synced_at)], CHECKPOINT_SCHEMA
-        )
-        stamp = synced_at.strftime("%Y%m%dT%H%M%S%f")
-        record.coalesce(1).write.mode("overwrite").option(
-            "timestampFormat", RECORD_TIMESTAMP_FORMAT
-        ).json(f"{self._path(entity)}/at={stamp}")
+        self.advance(entity, stats["newest"] or start or FLOOR, upper, synced_at)
         return int(stats["rows"])
 
 

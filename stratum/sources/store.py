@@ -38,6 +38,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("note", T.StringType()),
+        T.StructField("run_mark", T.TimestampType()),
     ]
 )
 
@@ -51,6 +52,8 @@ class Commit:
     rows: int | None
     committed_at: datetime | None
     note: str | None = None
+    # The high-water mark before ``last_run``; None when that was the first run.
+    run_mark: datetime | None = None
 
 
 class TableStore:
@@ -73,7 +76,7 @@ class TableStore:
 
     def _write_marker(self) -> None:
         record = self.spark.createDataFrame(
-            [("_store", -1, None, None, 0, datetime.now().astimezone(), "store")], COMMIT_SCHEMA
+            [("_store", -1, None, None, 0, datetime.now().astimezone(), "store", None)], COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("overwrite").option(
             "timestampFormat", RECORD_TIMESTAMP_FORMAT
@@ -123,6 +126,7 @@ class TableStore:
         mark: datetime | None = None,
         note: str | None = None,
         version: int | None = None,
+        run_mark: datetime | None = None,
     ) -> Commit:
         """Write ``df`` as the next version of ``table`` and commit it.
 
@@ -144,7 +148,7 @@ class TableStore:
         rows = stats["rows"]
         if mark_column is not None:
             mark = stats["mark"]
-        commit = Commit(table, version, last_run, mark, rows, datetime.now().astimezone(), note)
+        commit = Commit(table, version, last_run, mark, rows, datetime.now().astimezone(), note, run_mark)
         record = self.spark.createDataFrame([tuple(commit.__dict__.values())], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("overwrite").option(
             "timestampFormat", RECORD_TIMESTAMP_FORMAT

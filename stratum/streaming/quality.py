@@ -19,14 +19,16 @@ from pyspark.sql.streaming import StreamingQuery
 from stratum.functions.columns import as_column
 from stratum.operators.incremental import FIRST, MARK, sync_runs
 from stratum.schemas import CURSOR, RUN, Entity
-from stratum.sources.store import TableStore
+from stratum.sources.store import RECORD_TIMESTAMP_FORMAT, TableStore
 
 DIGEST = "__digest"
 
 
 def row_digest(columns: list[str]):
-    """SHA-256 of a row's values (NULLs kept distinct from empty strings)."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    """SHA-256 of a row's values: NULL differs from an empty string, and
+    timestamps count to the microsecond (JSON's default stops at milliseconds)."""
+    values = F.struct(*[F.col(c) for c in columns])
+    return F.sha2(F.to_json(values, {"timestampFormat": RECORD_TIMESTAMP_FORMAT}), 256)
 
 
 def sync_quality(

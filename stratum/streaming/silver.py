@@ -1,15 +1,17 @@
 """Keeping silver tables and their history current from a landing stream.
 
-The landing folder receives one file per sync; it is read with
+The landing folder receives the files of each sync, one or many; it is read with
 Structured Streaming's file source and every micro-batch is handed to the
 same jobs the batch pipeline uses (``foreachBatch``). A micro-batch may hold
 several syncs: the upsert applies them in sync order with the per-sync mark
 rules, never as one merged batch.
 
 Exactly once: the query's checkpoint records which files each batch read, and
-the silver table commits record the last applied sync. A batch replayed after
-a failure finds its syncs already committed and changes nothing; a batch that
-died before its commit rewrites the same uncommitted version.
+the silver table commits record the last applied sync and the mark before it. A
+sync whose files fall into several batches is completed batch by batch; files of
+an older sync must not follow those of a newer one. A batch replayed after a
+failure finds its rows already applied and changes nothing; a batch that died
+before its commit rewrites the same uncommitted version.
 """
 
 from __future__ import annotations
@@ -52,9 +54,9 @@ class StreamingSilver:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         clock = batch_clock()
         silver = SilverJob(self.store, self.entity, clock)
-        silver.run(batch)
+        silver.run(batch, only_new=True)
         if self.with_history:
-            HistoryJob(self.store, self.entity, clock).run(batch)
+            HistoryJob(self.store, self.entity, clock).run(batch, only_new=True)
 
     def start(
         self, stream: DataFrame, checkpoint_location: str, available_now: bool = True

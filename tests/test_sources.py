@@ -72,7 +72,7 @@ def test_capture_takes_each_change_once(spark, sf0001, tmp_path):
     newest = source.where(F.col("updated_timestamp") <= F.lit(polls[-1])).agg(
         F.max("updated_timestamp")
     ).collect()[0][0]
-    assert utc(capture.checkpoint(PRODUCTS)) == utc(newest)
+    assert utc(capture.stored_checkpoint(PRODUCTS)) == utc(newest)
 
 
 def test_store_versions_and_marks(spark, tmp_path):
@@ -87,3 +87,37 @@ def test_store_versions_and_marks(spark, tmp_path):
     store.write("t", df.limit(1), mark_column="updated_timestamp")
     assert store.latest_commit("t").version == 1
     assert store.read("t").count() == 1 and store.read("t", 0).count() == 2
+
+
+@pytest.mark.parametrize("salary", ["oops", "1.239"])
+def test_csv_rejects_a_bad_value_in_a_column_not_read(spark, tmp_path, salary):
+    path = tmp_path / "staff.csv"
+    path.write_text(f"employee_id,salary\n1,1.20\n2,{salary}\n")
+    staff = csv_typed_scan(spark, str(path), StructType.fromDDL("employee_id bigint, salary decimal(10,2)"))
+    with pytest.raises(Exception, match="MALFORMED_RECORD|does not fit"):
+        staff.select("employee_id").collect()
+    with pytest.raises(Exception, match="MALFORMED_RECORD|does not fit"):
+        staff.count()
+
+
+def test_table_queries_write_what_they_return(spark, sf0001, tmp_path):
+    from stratum.plans import queries
+    from stratum.sources.store import TableStore
+
+    root = str(tmp_path / "tables")
+    store = TableStore(spark, root)
+    returned = queries.dim_stores(spark, sf0001, root=root)
+    assert sorted(returned.collect()) == sorted(store.read("dim_stores").collect())
+    first = queries.snapshot_stores(spark, sf0001, root=root).count()
+    assert queries.snapshot_stores(spark, sf0001, root=root).count() == first
+    assert len(store.commits("snapshot_stores")) == 1
+    captured = queries.bronze_cdc_extract(spark, sf0001, root=root).count()
+    assert captured > 0
+    assert queries.bronze_cdc_extract(spark, sf0001, root=root).count() == captured
+
+
+def test_digests_tell_microseconds_apart(spark):
+    from stratum.streaming.quality import row_digest
+
+    rows = spark.sql("SELECT timestamp_micros(id) AS t FROM range(5)")
+    assert rows.select(row_digest(["t"])).distinct().count() == 5

@@ -42,6 +42,35 @@ def test_stream_silver_equals_replay(spark, sf0001, tmp_path, per_batch):
     assert values(again.table(), *cols) == values(silver_table(landed, ORDERS), *cols)
 
 
+def test_a_sync_of_many_files_is_applied_whole(spark, tmp_path):
+    """Batches end inside syncs; the second sync's late row is still skipped."""
+    from helpers import day
+    from stratum.schemas import STORES
+    from stratum.streaming.silver import StreamingSilver
+
+    def row(store, name, cursor, run):
+        return (store, name, None, None, None, None, day(cursor), "Y", day(run))
+
+    rows = [
+        row(1, "a", 5, 100), row(2, "b", None, 100), row(2, "c", 3, 100), row(3, "d", 2, 100),
+        row(1, "e", 9, 101), row(3, "f", 7, 101), row(2, "late", 4, 101), row(1, "g", 8, 101),
+        row(2, "h", 12, 102), row(3, "i", 11, 102),
+    ]
+    frame = spark.createDataFrame(rows, STORES.schema)
+    store = TableStore(spark, str(tmp_path / "state"))
+    job = StreamingSilver(store, STORES, with_history=True)
+    for i, (start, end) in enumerate([(0, 2), (2, 5), (5, 10)]):
+        job.process(spark.createDataFrame(rows[start:end], STORES.schema), i)
+    cols = STORES.columns
+    expected = values(silver_table(frame, STORES), *cols)
+    assert values(job.table(), *cols) == expected
+    assert [(r[0], r[1]) for r in expected] == [(1, "e"), (2, "h"), (3, "i")]
+    job.process(spark.createDataFrame(rows[-2:], STORES.schema), 2)  # rows read again
+    assert values(job.table(), *cols) == expected
+    still_open = job.history().where("valid_to > '9999-01-01'")
+    assert sorted(r.store_id for r in still_open.collect()) == [1, 2, 3]
+
+
 def test_stream_history_equals_replay(spark, sf0001, tmp_path):
     folder = str(tmp_path / "landing")
     landed = sync_files(spark, sf0001, CUSTOMERS, folder)
@@ -90,6 +119,6 @@ def test_capture_stream_polls_each_change_once(spark, sf0001, tmp_path):
     assert len(query.recentProgress) >= 2
     for entity, source in sources.items():
         landed = read_landing_files(spark, f"{landing}/{entity.landing}.parquet", entity)
-        expected = source().where(F.col("updated_timestamp").isNotNull()).count()
-        # later polls find nothing new: every change landed exactly once
+        expected = source().count()
+        # the first poll copies every row, later ones find nothing new
         assert landed.count() == landed.drop("synced_at").distinct().count() == expected
