@@ -1,9 +1,10 @@
 """Ready-made queries over a landing folder.
 
 Each function takes a SparkSession and the folder holding the six
-``bronze_<entity>.parquet`` landing tables and returns a lazy DataFrame.
-Jobs that persist state (silver with progress, the gated refresh, change
-capture) live in ``stratum.plans.jobs``.
+``bronze_<entity>.parquet`` landing tables and returns a DataFrame. Queries with
+a ``root`` write their table there (by default under the session's checkpoint
+folder) and return what was written; the others are lazy. The jobs behind them
+live in ``stratum.plans.jobs``.
 """
 
 from __future__ import annotations
