@@ -22,7 +22,9 @@ import sentencepiece
 
 SPACE = "▁"
 NEVER = float("inf")
-REMEMBERED = 400_000
+# Entries of the tables that only save time: chunks in each of two generations, and pairs of pieces.
+REMEMBERED_CHUNKS = 150_000
+REMEMBERED_PAIRS = 500_000
 
 
 class PieceEncoder:
@@ -42,6 +44,7 @@ class PieceEncoder:
         self._rank = {piece: -library.get_score(i) for piece, i in self._ids.items()}
         self._apart: dict[tuple[int, int], bool] = {}
         self._chunks: dict[str, bytes] = {}
+        self._older_chunks: dict[str, bytes] = {}
         self._edges = array("I", [library.bos_id()]).tobytes(), array("I", [library.eos_id()]).tobytes()
 
     def _merges(self, piece: str) -> list[tuple[int, int, float]] | None:
@@ -109,6 +112,8 @@ class PieceEncoder:
                     i += 1
                 else:
                     k += 1
+            if len(self._apart) >= REMEMBERED_PAIRS:
+                self._apart.clear()
             self._apart[left, right] = known
         return known
 
@@ -146,10 +151,11 @@ class PieceEncoder:
         for chunk in _CHUNKS.findall(self.library.normalize(text)):
             ids = known.get(chunk)
             if ids is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                ids = self._chunk(chunk)
+                ids = self._older_chunks.get(chunk) or self._chunk(chunk)
                 if len(chunk) <= 64:
+                    if len(known) >= REMEMBERED_CHUNKS:
+                        self._older_chunks, self._chunks = known, {}
+                        known = self._chunks
                     known[chunk] = ids
             parts.append(ids)
         parts.append(self._edges[1])

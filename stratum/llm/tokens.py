@@ -17,6 +17,9 @@ from pyspark.sql.types import BinaryType, StringType, StructType
 
 from stratum.llm.pieces import PieceEncoder
 
+# Rows returned at once, so that a worker never holds the results of a whole Arrow batch.
+ROWS_RETURNED = 256
+
 
 @lru_cache(maxsize=1)
 def _encoder(model: bytes) -> PieceEncoder:
@@ -30,7 +33,9 @@ def _added(df: DataFrame, name: str, kind: BinaryType | StringType, value: Calla
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            yield pa.RecordBatch.from_arrays([*batch.columns, value(batch)], [*batch.schema.names, name])
+            for start in range(0, len(batch), ROWS_RETURNED):
+                part = batch.slice(start, ROWS_RETURNED)
+                yield pa.RecordBatch.from_arrays([*part.columns, value(part)], [*part.schema.names, name])
 
     return df.mapInArrow(batches, StructType([*df.schema.fields]).add(name, kind))
 
