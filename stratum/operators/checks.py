@@ -9,7 +9,7 @@ holds one row per check with its failure count and status.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from functools import reduce
 
@@ -174,8 +174,16 @@ def _status(failures: Column, severity: Column) -> Column:
     return F.when(failures == 0, F.lit(PASS)).otherwise(severity)
 
 
-def run_suite(checks: Sequence[RowCheck | FrameCheck], tables: dict[str, DataFrame]) -> DataFrame:
-    """One report row per check: check_name, table_name, severity, failures, status."""
+def run_suite(
+    checks: Sequence[RowCheck | FrameCheck],
+    tables: dict[str, DataFrame],
+    severities: dict[str, str] | None = None,
+) -> DataFrame:
+    """One report row per check: check_name, table_name, severity, failures, status.
+
+    ``severities`` replaces the declared severity of the checks it names.
+    """
+    checks = [replace(c, severity=(severities or {}).get(c.name, c.severity)) for c in checks]
     parts: list[DataFrame] = []
     by_table: dict[str, list[RowCheck]] = {}
     for check in checks:

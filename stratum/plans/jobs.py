@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.columns import as_column, floor_timestamp
-from stratum.operators.checks import ERROR
+from stratum.operators.checks import ERROR, PASS, check_freshness
 from stratum.operators.history import is_open, scd2_apply, scd2_replay
 from stratum.operators.incremental import STAMP, latest_per_key, newest_first
 from stratum.plans import retail
@@ -266,6 +266,11 @@ def gated_refresh(
     root: str,
     build_ts: object | None = None,
     run_clock: Callable[[Column], Column] | None = None,
+    landed: dict[str, DataFrame] | None = None,
+    warn_after: timedelta | None = None,
+    error_after: timedelta | None = None,
+    now: object | None = None,
+    severities: dict[str, str] | None = None,
 ) -> DataFrame:
     """Refresh silver, wide and gold in order, stopping at an error-level check.
 
@@ -273,6 +278,12 @@ def gated_refresh(
     ``error`` fails, later layers are left unwritten and nothing already
     written is rolled back. Rerunning with the same ``root`` resumes from the
     persisted silver state. Returns the report of every check that ran.
+
+    With ``warn_after`` or ``error_after`` the newest change of each landing table
+    is graded first, at ``now`` (by default the latest sync), and nothing is
+    written when one is older than ``error_after``. ``severities`` maps check names
+    to the severity they have in this refresh. ``landed`` gives landing tables by
+    entity name that take the place of those in the folder.
     """
     store = TableStore(spark, root)
     report: list[Row] = []
@@ -289,7 +300,22 @@ def gated_refresh(
             REPORT_SCHEMA,
         )
 
-    landed = {name: read_landing(spark, landing_dir, e) for name, e in ENTITIES.items()}
+    landed = {name: read_landing(spark, landing_dir, e) for name, e in ENTITIES.items()} | (landed or {})
+    sources = {ENTITIES[name].landing: df for name, df in landed.items()}
+    if now is None:
+        now = retail.Landing(spark, landing_dir).latest_sync()
+    freshness = check_freshness(sources, CURSOR, now, warn_after, error_after)
+    if freshness is not None and not checked(
+        "source",
+        freshness.select(
+            F.concat(F.lit("freshness_"), "table_name").alias("check_name"),
+            "table_name",
+            F.lit(ERROR).alias("severity"),
+            (F.col("status") != PASS).cast("bigint").alias("failures"),
+            "status",
+        ),
+    ):
+        return result()
     # The six silver jobs are independent: submit them together so the
     # cluster runs their stages side by side.
     silver = concurrently(
@@ -299,7 +325,7 @@ def gated_refresh(
     if not checked(
         "silver",
         silver_suite(
-            {"silver_products": silver["products"], "silver_orders": silver["orders"]}
+            {"silver_products": silver["products"], "silver_orders": silver["orders"]}, severities
         ),
     ):
         return result()
@@ -320,7 +346,7 @@ def gated_refresh(
     )
     store.write("wide_orders", wide, note="rebuild")
     wide = store.read("wide_orders")
-    if not checked("wide", wide_suite({"wide_orders": wide})):
+    if not checked("wide", wide_suite({"wide_orders": wide}, severities)):
         return result()
 
     gold = {
@@ -344,5 +370,5 @@ def gated_refresh(
     )
     done = concurrently(jobs)
     written = {name: done[name] for name in gold}
-    checked("gold", gold_suite(written))
+    checked("gold", gold_suite(written, severities))
     return result()

@@ -85,13 +85,13 @@ GOLD_CHECKS = [
 ]
 
 
-def silver_suite(tables: dict[str, DataFrame]) -> DataFrame:
-    return run_suite(SILVER_CHECKS, tables)
+def silver_suite(tables: dict[str, DataFrame], severities: dict[str, str] | None = None) -> DataFrame:
+    return run_suite(SILVER_CHECKS, tables, severities)
 
 
-def wide_suite(tables: dict[str, DataFrame]) -> DataFrame:
-    return run_suite(WIDE_CHECKS, tables)
+def wide_suite(tables: dict[str, DataFrame], severities: dict[str, str] | None = None) -> DataFrame:
+    return run_suite(WIDE_CHECKS, tables, severities)
 
 
-def gold_suite(tables: dict[str, DataFrame]) -> DataFrame:
-    return run_suite(GOLD_CHECKS, tables)
+def gold_suite(tables: dict[str, DataFrame], severities: dict[str, str] | None = None) -> DataFrame:
+    return run_suite(GOLD_CHECKS, tables, severities)

@@ -164,3 +164,24 @@ def test_history_survives_a_stop_after_the_silver_commit(spark, sf0001, tmp_path
     assert values(history, *cols) == values(scd2_replay(landed, "customer_id"), *cols)
     current = history.where(F.year("valid_to") == 9999)
     assert values(current, "customer_id") == values(silver, "customer_id")
+
+
+def test_stale_source_blocks_and_severity_can_be_lowered(spark, sf0001, tmp_path):
+    from datetime import timedelta
+
+    products = read_landing(spark, sf0001, PRODUCTS)
+    price = F.abs("price").cast(products.schema["price"].dataType)
+    landed = {"products": products.withColumn("price", price)}
+    late = datetime(2035, 1, 1, tzinfo=timezone.utc)
+    root = str(tmp_path / "refresh")
+    stale = gated_refresh(spark, sf0001, root, landed=landed, error_after=timedelta(days=365), now=late)
+    assert {(r["layer"], r["status"]) for r in stale.collect()} == {("source", "error")}
+    assert TableStore(spark, root).latest_commit(PRODUCTS.silver) is None
+
+    rows = gated_refresh(
+        spark, sf0001, root, landed=landed, error_after=timedelta(days=365),
+        severities={"assert_employees_unique": "warn"},
+    ).collect()
+    assert [sum(r["layer"] == x for r in rows) for x in ("source", "silver", "wide", "gold")] == [6, 3, 2, 15]
+    assert {r["check_name"]: r["status"] for r in rows}["assert_employees_unique"] == "warn"
+    assert TableStore(spark, root).latest_commit("snapshot_customers") is not None
