@@ -7,7 +7,8 @@ different texts is split by the texts themselves.
 
 Only ids and digests of all rows are shuffled; texts move for rows whose digest
 occurs more than once. Rows with a NULL id are grouped like others and lose to
-any row with an id. Repeated rows are all kept or all dropped together.
+any row with an id. In the report, repeated rows are all kept or all dropped
+together; ``drop_duplicates`` leaves one of them.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratum.llm.rows import keep_decided
 from stratum.llm.storage import broadcast_if_small, stored
 from stratum.llm.text import ascii_lower
 
@@ -65,7 +67,7 @@ def duplicate_groups(
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
-    """The documents without repeated texts, with their columns unchanged."""
-    groups = duplicate_groups(docs, id_col, text_col, keep)
-    dropped = broadcast_if_small(stored(groups.where(~F.col("kept")).select("doc_id"), "dropped-ids"))
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["doc_id"]), "left_anti")
+    """One document of each group of equal texts, with its columns unchanged."""
+    groups = duplicate_groups(docs, id_col, text_col, keep).where(F.col("group_size") > 1)
+    decided = groups.select("doc_id", F.unhex("text_sha256").alias("digest"), "kept")
+    return keep_decided(docs, docs[id_col], F.unhex(F.sha2(ascii_lower(docs[text_col]), 256)), decided)

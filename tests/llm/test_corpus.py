@@ -243,3 +243,15 @@ def test_repeated_rows_and_missing_ids(spark, docs):
     assert repeated_passages.cut_repeated_passages(odd).count() == n
     assert sharding.balanced_shards(odd, size).count() == n
     assert mixing.mix(odd, size, max_repeats=1.0).count() == n
+
+
+def test_one_row_of_each_text_stays_whatever_its_id(spark):
+    """Made-up rows with missing and shared ids."""
+    rows = [
+        (None, "copied"), (1, "copied"), (None, "only here"), (None, "twice"), (None, "Twice"),
+        (7, "A"), (7, "B"), (3, "B"), (9, "same"), (9, "same"), (5, None), (None, ""),
+    ]
+    kept = exact_duplicates.drop_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r["doc_id"], lower(r["text"])) for r in kept) == Counter(
+        [(1, "copied"), (None, "only here"), (None, "twice"), (7, "a"), (3, "b"), (9, "same"), (5, "")]
+    )
