@@ -12,8 +12,9 @@ everything at a linear cost. Buckets that still hold several components are then
 compared completely, in blocks of bounded size that report at most one link per
 node. So no bucket is capped and no pair of a bucket is skipped.
 
-Texts without words are linked with nothing. Rows that share an id count as one
-document. An empty table gives an empty result.
+Rows are told apart by their id and a digest of their text, so different texts
+that share an id, or have none, are judged each on its own. Texts without words
+are linked with nothing. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -24,13 +25,16 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from stratum.llm.components import components
+from stratum.llm.exact_duplicates import md5
+from stratum.llm.rows import keep_decided
 from stratum.llm.shingles import shingle_set
 from stratum.llm.storage import broadcast_if_small, stored
+from stratum.llm.text import whole
 
 SHINGLE_WORDS = 5
 UNIVERSE_BITS = 20
@@ -62,7 +66,7 @@ def band_hashes(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, content, bands`` of each document; ``content`` digests the set."""
+    """``doc_id, digest, n_shingles, content, bands`` of each row; ``content`` digests the set."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,25 +77,38 @@ def _signatures(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         part["doc_id"],
+                        part["digest"],
                         pa.array(map(len, sets), pa.int64()),
                         pa.array([xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                         pa.array([next(keys) if len(s) else None for s in sets], pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "n_shingles", "content", "bands"],
+                    ["doc_id", "digest", "n_shingles", "content", "bands"],
                 )
 
-    return docs.mapInArrow(signed, "doc_id long, n_shingles long, content binary, bands array<long>")
+    return docs.mapInArrow(signed, "doc_id long, digest binary, n_shingles long, content binary, bands array<long>")
 
 
-def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id, shingles`` (packed hashes) of the documents in ``ids``."""
+def _same_row(a: DataFrame, b: DataFrame) -> Column:
+    return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["digest"] == b["digest"])
+
+
+def _nodes(signed: DataFrame) -> DataFrame:
+    """``id, content, doc_id, digest``: the first row of each shingle set, numbered by document id (missing ones last)."""
+    row = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "digest")
+    first = signed.where(F.col("content").isNotNull()).groupBy("content").agg(F.min(row).alias("row"))
+    ordered = first.select("content", "row.doc_id", "row.digest").sort(F.asc_nulls_last("doc_id"), "content")
+    return stored(ordered.withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
+
+
+def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``id, shingles`` (packed hashes) of ``nodes``."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = (shingle_set(x.as_py(), SHINGLE_WORDS).tobytes() for x in batch["text"])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sets, pa.binary())], ["id", "shingles"])
 
-    wanted = docs.join(broadcast_if_small(ids), docs["doc_id"] == ids["id"], "left_semi")
+    wanted = docs.join(broadcast_if_small(nodes), _same_row(docs, nodes)).select("id", "text")
     return wanted.mapInArrow(packed, "id long, shingles binary").dropDuplicates(["id"])
 
 
@@ -161,19 +178,16 @@ def _remaining(members: DataFrame, found: DataFrame, sets: DataFrame, percent: i
     )
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id, kept``.
-
-    Documents are linked when their sets' intersection is at least ``percent`` %
-    of their union; ``component_id`` is the least id reachable over links.
-    """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+def _judged(docs: DataFrame, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, digest, n_shingles, component_id, kept`` of each row, and whether it has words (``linkable``)."""
+    texts = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), md5(whole(F.col(text_col))).alias("digest")
+    )
     signed = stored(_signatures(texts), "signatures")
-    nodes = signed.where(F.col("content").isNotNull()).groupBy("content").agg(F.min("doc_id").alias("id"))
-    nodes = stored(nodes, "shingle-sets")
+    nodes = _nodes(signed)
     entries = stored(
-        signed.join(nodes.select("id"), signed["doc_id"] == nodes["id"], "left_semi").select(
-            F.col("doc_id").alias("id"), F.explode("bands").alias("key")
+        signed.join(nodes.select("id", "doc_id", "digest"), _same_row(signed, nodes)).select(
+            "id", F.explode("bands").alias("key")
         ),
         "bucket-entries",
     )
@@ -185,19 +199,40 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
     )
     stars = members.join(centres, "key").select((-F.col("best.least")).alias("a"), F.col("id").alias("b"))
     stars = stored(stars.where(F.col("a") != F.col("b")).distinct(), "star-pairs")
-    sets = stored(_sets(texts, stored(members.select("id").distinct(), "bucket-ids")), "candidate-sets")
+    compared = nodes.join(members.select("id").distinct(), "id").select("id", "doc_id", "digest")
+    sets = stored(_sets(texts, stored(compared, "bucket-nodes")), "candidate-sets")
     links = stored(_confirmed(stars, sets, percent), "star-links")
     more = stored(_remaining(members, components(links), sets, percent), "other-links")
-    found = components(links.unionByName(more))
-    least = nodes.join(found, "id", "left").select("content", F.coalesce("component", "id").alias("component_id"))
-    judged = signed.join(least, "content", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return judged.select(
-        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    found = stored(components(links.unionByName(more)), "components")
+    heads = nodes.join(found.where(F.col("id") == F.col("component")), "id")
+    heads = stored(heads.select("component", F.col("doc_id").alias("component_id")), "component-heads")
+    placed = nodes.join(found, "id", "left").join(broadcast_if_small(heads), "component", "left").select(
+        "content",
+        F.col("doc_id").alias("first_id"),
+        F.col("digest").alias("first_digest"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        (F.coalesce("component", "id") == F.col("id")).alias("head"),
+    )
+    first = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("digest") == F.col("first_digest"))
+    linkable = F.col("content").isNotNull()
+    return signed.join(placed, "content", "left").select(
+        "doc_id", "digest", "n_shingles", linkable.alias("linkable"),
+        F.when(linkable, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        (~linkable | (F.col("head") & first)).alias("kept"),
     )
 
 
+def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: ``doc_id, n_shingles, component_id, kept``.
+
+    Documents are linked when their sets' intersection is at least ``percent`` %
+    of their union; ``component_id`` is the least id reachable over links. Rows
+    with equal ids and equal texts are all kept or all dropped.
+    """
+    return _judged(docs, percent, id_col, text_col).select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with one of each group of near duplicates, with their columns unchanged."""
-    groups = near_duplicate_groups(docs, percent, id_col, text_col)
-    dropped = broadcast_if_small(stored(groups.where(~F.col("kept")).select("doc_id"), "near-duplicate-ids"))
-    return docs.join(dropped, docs[id_col] == dropped["doc_id"], "left_anti")
+    decided = _judged(docs, percent, id_col, text_col).where("linkable").select("doc_id", "digest", "kept")
+    return keep_decided(docs, docs[id_col].cast("long"), md5(whole(docs[text_col])), decided)

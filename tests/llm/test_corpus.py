@@ -255,3 +255,15 @@ def test_one_row_of_each_text_stays_whatever_its_id(spark):
     assert Counter((r["doc_id"], lower(r["text"])) for r in kept) == Counter(
         [(1, "copied"), (None, "only here"), (None, "twice"), (7, "a"), (3, "b"), (9, "same"), (5, "")]
     )
+
+
+def test_near_copies_are_dropped_by_row(spark):
+    """Made-up texts: two that share an id, and some without one."""
+    prose = lambda name: " ".join(f"{name}{i}" for i in range(80))
+    rows = [
+        (3, prose("a")), (7, prose("a") + " end"), (7, prose("b")), (None, prose("a") + " other end"), (None, prose("c")),
+        (None, prose("d")), (None, prose("d") + " end"), (8, prose("e")), (8, prose("e")), (None, ""), (None, ""),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter((r["doc_id"], (r["text"] or "-")[0]) for r in near_duplicates.drop_near_duplicates(docs).collect())
+    assert kept == Counter([(3, "a"), (7, "b"), (None, "c"), (None, "d"), (8, "e"), (None, "-"), (None, "-")])
