@@ -11,6 +11,9 @@ a document with a smaller id is removed; windows are judged on the input.
 3. Passages are sharded by anchor. For each shard an Aho-Corasick automaton over
    words is compiled from the windows of its passages, and the passages are
    streamed through it to find which of their windows occur in earlier documents.
+   An anchor with more passages than an automaton should hold (a phrase that many
+   documents have between other words) is spread by the windows themselves: Spark
+   finds the least document of each window.
 4. The findings are joined back to every occurrence and cut out of the texts.
 
 Everything moves through shuffles by anchor, passage or document id. A passage
@@ -29,11 +32,13 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratum.llm.exact_duplicates import md5
 from stratum.llm.shingles import run_hashes, word_hashes
-from stratum.llm.storage import stored
+from stratum.llm.storage import broadcast_if_small, stored
+from stratum.llm.text import bind
 
 WINDOW = 13
 RUN = 5
@@ -144,6 +149,23 @@ def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield compared(rows)
 
 
+def _located_by_window(different: DataFrame) -> DataFrame:
+    """The columns of ``_located`` for passages of any number, without gathering those of an anchor."""
+
+    def digests(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(words) - (WINDOW - 1))
+        return F.transform(starts, lambda i: md5(F.array_join(F.slice(words, i, F.lit(WINDOW)), " ")))
+
+    words = F.split(F.col("passage").cast("string"), " ")
+    windows = stored(
+        different.select("anchor", "piece", "first_doc", F.posexplode(bind(words, digests)).alias("nth", "window")),
+        "crowded-windows",
+    )
+    least = windows.groupBy("window").agg(F.min("first_doc").alias("least_doc"))
+    bit = F.when(F.col("least_doc") < F.col("first_doc"), F.expr("shiftleft(1L, nth)")).otherwise(F.lit(0).cast("long"))
+    return windows.join(least, "window").groupBy("anchor", "piece", "first_doc").agg(F.bit_or(bit).alias("repeated"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cuts the windows out whose starts ``found`` holds as ``start, repeated`` bits."""
     for batch in batches:
@@ -166,8 +188,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``doc_id, n_words, n_removed, kept_text`` (words joined by one space)."""
+def cut_repeated_passages(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", crowd: int = PASSAGES_IN_AUTOMATON
+) -> DataFrame:
+    """One row per document: ``doc_id, n_words, n_removed, kept_text`` (words joined by one space).
+
+    Anchors with more than ``crowd`` passages are compared window by window.
+    """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     anchored = stored(texts.mapInArrow(_anchored, "doc_id long, anchors array<long>"), "anchors")
     entries = anchored.select("doc_id", F.explode("anchors").alias("anchor"))
@@ -183,12 +210,22 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
         ),
         "passages",
     )
-    different = passages.groupBy("anchor", "piece", "passage").agg(F.min("doc_id").alias("first_doc"))
+    crowded = stored(passages.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"), "crowded-anchors")
+    any_crowded = not crowded.isEmpty()
+
+    def different(rows: DataFrame) -> DataFrame:
+        found = rows.groupBy("anchor", "piece", "passage").agg(F.min("doc_id").alias("first_doc"))
+        return found.select("anchor", "piece", "first_doc", "passage")
+
+    others = passages.join(broadcast_if_small(crowded), "anchor", "left_anti") if any_crowded else passages
     located = stored(
-        different.select("anchor", "piece", "first_doc", "passage").repartition("anchor").sortWithinPartitions("anchor")
+        different(others).repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(_located, "anchor long, piece long, first_doc long, repeated long"),
         "located-passages",
     )
+    if any_crowded:
+        inside = passages.join(broadcast_if_small(crowded), "anchor", "left_semi")
+        located = located.unionByName(stored(_located_by_window(different(inside)), "located-crowded-passages"))
     repeated = F.when(F.col("doc_id") > F.col("first_doc"), F.col("windows")).otherwise(F.col("repeated"))
     found = (
         passages.select("anchor", "piece", "doc_id", "start", "windows")

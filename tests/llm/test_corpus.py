@@ -162,13 +162,15 @@ def test_components_of_a_long_path(spark):
     assert got == {**{i: 0 for i in range(41)}, 100: 100, 101: 100, 103: 100}
 
 
-def test_repeated_passages_equal_brute_force(docs, texts):
+@pytest.mark.parametrize("crowd", [repeated_passages.PASSAGES_IN_AUTOMATON, 5, 0])
+def test_repeated_passages_equal_brute_force(docs, texts, crowd):
+    """With a small ``crowd`` some or all passages are compared window by window."""
     first: dict[tuple, int] = {}
     words = {i: WORD.findall(t or "") for i, t in sorted(texts.items())}
     for i, found in words.items():
         for k in range(len(found) - 12):
             first.setdefault(tuple(found[k : k + 13]), i)
-    got = by_id(repeated_passages.cut_repeated_passages(docs))
+    got = by_id(repeated_passages.cut_repeated_passages(docs, crowd=crowd))
     for i, found in words.items():
         gone = {k + j for k in range(len(found) - 12) if first[tuple(found[k : k + 13])] < i for j in range(13)}
         kept = " ".join(w for k, w in enumerate(found) if k not in gone)
