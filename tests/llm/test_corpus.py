@@ -20,6 +20,7 @@ from stratum.llm import (
     sharding,
 )
 from stratum.llm.components import components
+from stratum.llm.licence_notices import MIT_DISCLAIMER, MIT_TERMS
 from stratum.llm.text import whole
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -225,6 +226,18 @@ def test_licences_equal_brute_force(spark):
         assert row["similarity"] == pytest.approx(max(dice))
 
 
+def test_notices_inside_longer_passages(spark):
+    """Made-up copyright lines and comments around real notices."""
+    comment = "\n".join(f"# {line}\n#" for line in f"{MIT_TERMS}\n{MIT_DISCLAIMER}".splitlines())
+    made_up = [
+        (1, "Copyright 2020 Jane Doe. Licensed under the MIT License."),
+        (2, f"#!/bin/sh\n# Copyright 2020 Jane Doe\n{comment}\nset -e\n" + "\n".join(f"run step{i} now" for i in range(90))),
+        (3, "we talked for a while about tools that are " + "licensed under the Apache License, Version 2.0 and others " * 2),
+    ]
+    got = licences.licence_passages(spark.createDataFrame(made_up, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["licence"]) for r in got} == {(1, "MIT"), (2, "MIT"), (3, "Apache-2.0")}
+
+
 def test_empty_tables_give_empty_results(no_docs):
     size = F.length(whole(F.col("text")))
     results = [
