@@ -20,7 +20,7 @@ from stratum.llm import (
     sharding,
 )
 from stratum.llm.components import components
-from stratum.llm.licence_notices import MIT_DISCLAIMER, MIT_TERMS
+from stratum.llm.licence_notices import MIT_DISCLAIMER, MIT_TERMS, NOTICES
 from stratum.llm.text import whole
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -238,6 +238,28 @@ def test_notices_inside_longer_passages(spark):
     assert {(r["doc_id"], r["licence"]) for r in got} == {(1, "MIT"), (2, "MIT"), (3, "Apache-2.0")}
 
 
+def test_each_notice_is_found_under_its_own_name(spark):
+    gnu = (
+        "This {what} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} Public "
+        "License as published by the Free Software Foundation; either version {v} of the License, or (at your option) any "
+        "later version."
+    )
+    texts = [
+        ("GPL-2.0", gnu.format(what="program", name="General", v="2")),
+        ("GPL-3.0", gnu.format(what="program", name="General", v="3")),
+        ("LGPL-2.1", gnu.format(what="library", name="Lesser General", v="2.1")),
+        ("LGPL-3.0", gnu.format(what="library", name="Lesser General", v="3")),
+        ("AGPL-3.0", gnu.format(what="program", name="Affero General", v="3")),
+        ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        *NOTICES,
+    ]
+    rows = [(i, f"Some words before it.\n{text}\nAnd some after.") for i, (_, text) in enumerate(texts)]
+    got = defaultdict(set)
+    for r in licences.licence_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        got[r["doc_id"]].add(r["licence"])
+    assert got == {i: {name} for i, (name, _) in enumerate(texts)}
+
+
 def test_empty_tables_give_empty_results(no_docs):
     size = F.length(whole(F.col("text")))
     results = [
