@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm import (
+    collocations,
     exact_duplicates,
     licences,
     mixing,
@@ -22,8 +23,11 @@ from stratum.llm import (
     sharding,
     tokens,
     toxicity,
+    vector_search,
+    whitening,
 )
 from stratum.llm.text import whole, words
+from stratum.llm.vectors import grid, is_whole, padded
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -112,3 +116,35 @@ def licence_report(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates_report(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equal texts, of which the newest (the one with the largest id) stays."""
     return exact_duplicates.duplicate_groups(_documents(spark, folder), keep="largest")
+
+
+def _grid_vectors(spark: SparkSession, folder: str, origin: int = 0) -> tuple[DataFrame, int]:
+    """``vec_id, vector`` of all whole embeddings in steps of 1/64, and the vectors' length."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet").where(is_whole(F.col("embedding")))
+    return padded(rows.select("vec_id", grid(F.col("embedding"), 64, origin).alias("vector")))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 greatest inner products of every twentieth embedding with all others."""
+    vectors, length = _grid_vectors(spark, folder)
+    vectors = vectors.withColumnRenamed("vec_id", "id")
+    found = vector_search.nearest(vectors, vectors.where(F.col("id") % 20 == 0), length, k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 leading whitened components of each embedding, and how well they were whitened."""
+    vectors, length = _grid_vectors(spark, folder, origin=1_000_000)
+    model = whitening.fit(vectors, length, components=32)
+    error = whitening.identity_error(vectors, length, model)
+    rows = whitening.whiten(vectors, length, model).select("id", "deviation", F.posexplode("whitened").alias("k", "whitened"))
+    explained = F.get(F.lit(model.explained).cast("array<double>"), F.col("k"))
+    return rows.select(
+        F.col("id").alias("vec_id"), (F.col("k") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        "deviation", "whitened", explained.alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_documents(spark, folder))
