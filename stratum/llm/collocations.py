@@ -19,7 +19,7 @@ gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +31,10 @@ from stratum.llm.shingles import word_hashes
 from stratum.llm.storage import stored
 from stratum.llm.text import whole
 
-ENTRIES = 1_500_000
+ENTRIES = 1_000_000
 VOCABULARY = 1_000_000
 TOKENS = 500_000
-PARTITION_BYTES = 32 << 20
+PARTITION_BYTES = 8 << 20
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
 _RUN = "lang string, part int, words binary, first binary, second binary, third binary, counts binary"
 
@@ -58,42 +58,52 @@ def _paths(ids: np.ndarray, size: int) -> np.ndarray:
     return packed[first != 0]
 
 
-def _runs(lang: str, paths: np.ndarray, counts: np.ndarray, ids: _Ids, partitions: int) -> Iterator[tuple]:
+class _Words:
+    """The words behind the ids, their places in byte order and their hashes."""
+
+    def __init__(self, ids: _Ids):
+        self.all = list(ids)
+        order = sorted(range(len(self.all)), key=self.all.__getitem__)
+        self.rank = np.empty(len(order), np.int64)
+        self.rank[order] = np.arange(len(self.all))
+        self.hashes = word_hashes(self.all)
+        self.hashes[0] = 0
+
+
+def _runs(lang: str, paths: np.ndarray, counts: np.ndarray, words: _Words, partitions: int) -> Iterator[tuple]:
     """Sorted runs of one trie's entries, a row for each prefix partition.
 
     Paths of one word are replaced by the word's whole count.
     """
-    words = list(ids)
-    order = sorted(range(len(words)), key=words.__getitem__)
-    rank = np.empty(len(words), np.int64)
-    rank[order] = np.arange(len(words))
-    first, second, third = paths >> 2 * BITS, paths >> BITS & WORD, paths & WORD
+    first, second = paths >> 2 * BITS, paths >> BITS & WORD
     totals = np.bincount(first, counts).astype(np.int64)
     single, longer = np.flatnonzero(totals), second != 0
-    none = np.zeros(len(single), np.int64)
-    first, second, third = np.r_[single, first[longer]], np.r_[none, second[longer]], np.r_[none, third[longer]]
+    paths = np.r_[single << 2 * BITS, paths[longer]]
     counts = np.r_[totals[single], counts[longer]]
-    hashes = word_hashes(words)
-    hashes[0] = 0
-    mixed = (hashes[first] ^ (hashes[second] >> np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
-    part = ((mixed >> np.uint64(32)) % np.uint64(partitions)).astype(np.int64)
-    sort = np.lexsort((rank[third], rank[second], rank[first], part))
+    first, second, third = paths >> 2 * BITS, paths >> BITS & WORD, paths & WORD
+    mixed = (words.hashes[first] ^ (words.hashes[second] >> np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
+    part = ((mixed >> np.uint64(32)) % np.uint64(partitions)).astype(np.int32)
+    rank = words.rank
+    sort = np.argsort(rank[first] << 2 * BITS | rank[second] << BITS | rank[third])
+    sort = sort[np.argsort(part[sort], kind="stable")]
     part, counts = part[sort], counts[sort]
     path = np.stack([first[sort], second[sort], third[sort]])
     starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
     for low, high in zip(starts, np.r_[starts[1:], len(part)], strict=True):
         used, index = np.unique(np.r_[0, path[:, low:high].reshape(-1)], return_inverse=True)
         columns = index[1:].reshape(3, -1).astype(np.int32)
-        yield lang, int(part[low]), b" ".join(words[i] for i in used[1:]), *(c.tobytes() for c in columns), counts[low:high].tobytes()
+        own = b" ".join(map(words.all.__getitem__, used[1:].tolist()))
+        yield lang, int(part[low]), own, *(c.tobytes() for c in columns), counts[low:high].tobytes()
 
 
-def _counted(partitions: int, entries: int) -> callable:
+def _counted(partitions: int, entries: int, at_once: int, vocabulary: int) -> Callable:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries, ids = {}, _Ids()
 
         def written(keep: int) -> Iterator[pa.RecordBatch]:
+            words = _Words(ids)
             for lang, paths, counts in spill(tries, keep):
-                for row in _runs(lang, paths, counts, ids, partitions):
+                for row in _runs(lang, paths, counts, words, partitions):
                     yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True))], schema=schema)
 
         for batch in batches:
@@ -103,13 +113,13 @@ def _counted(partitions: int, entries: int) -> callable:
             for lang, own in texts.items():
                 for at in range(0, len(own), 512):
                     tokens = b".".join(own[at : at + 512]).translate(_PLAIN).replace(b".", b" . ").split()
-                    for start in range(0, len(tokens), TOKENS):
-                        if len(ids) > VOCABULARY:
+                    for start in range(0, len(tokens), at_once):
+                        if len(ids) > vocabulary:
                             yield from written(0)
                             tries, ids = {}, _Ids()
-                        part = tokens[start : start + TOKENS + 2]
+                        part = tokens[start : start + at_once + 2]
                         numbers = np.fromiter(map(ids.__getitem__, part), np.int64, len(part))
-                        tries.setdefault(lang, Node()).add(_paths(numbers, min(TOKENS, len(tokens) - start)))
+                        tries.setdefault(lang, Node()).add(_paths(numbers, min(at_once, len(tokens) - start)))
                         if sum(len(c) for t in tries.values() for c in t.containers()) > entries:
                             yield from written(entries // 2)
         yield from written(0)
@@ -129,7 +139,7 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.add.reduceat(counts[order], starts), order[starts], number
 
 
-def _merged(least: int) -> callable:
+def _merged(least: int) -> Callable:
     """Merges the runs of one prefix partition into ``lang, phrase, count``.
 
     Counts below ``least`` are left out. The empty phrase has the number of words.
@@ -165,15 +175,15 @@ def _merged(least: int) -> callable:
     return merged
 
 
-def phrase_counts(docs: DataFrame, least: int = 10, lang_col: str = "lang", text_col: str = "text", entries: int = ENTRIES) -> DataFrame:
+def phrase_counts(docs: DataFrame, least: int = 10, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
     """``lang, phrase, count`` of all phrases of one to three words that occur at least ``least`` times.
 
     The empty phrase has the number of all words of its language. A task holds about
-    ``entries`` different paths before it writes some out.
+    ``ENTRIES`` different paths before it writes some out.
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), whole(F.col(text_col)).cast("binary").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
-    runs = texts.mapInArrow(_counted(-(-size // PARTITION_BYTES) or 1, entries), _RUN)
+    runs = texts.mapInArrow(_counted(-(-size // PARTITION_BYTES) or 1, ENTRIES, TOKENS, VOCABULARY), _RUN)
     merged = runs.groupBy("lang", "part").applyInArrow(_merged(least), "lang string, phrase string, count long")
     counts = stored(merged, "phrase-counts")
     words = counts.where(F.col("phrase") == "").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CAPACITY = 128
+CAPACITY = 512
 FAN = 16
 
 
@@ -91,6 +91,8 @@ class Best:
 
     def add(self, scores: np.ndarray, ids: np.ndarray) -> None:
         enough = scores >= self.least
+        if not enough.any():
+            return
         scores, ids = np.r_[self.scores, scores[enough]], np.r_[self.ids, ids[enough]]
         first = np.lexsort((ids, -scores))[: self.k]
         self.scores, self.ids = scores[first], ids[first]
@@ -112,18 +114,19 @@ def search(pages: list[Page], query: np.ndarray, own: int, best: Best, length: f
         if bound > limit:
             break
         page = pages[number]
-        chosen = slice(None)
+        vectors, refs, radii = page.vectors, page.refs, page.radii
         if from_parent is not None:
-            chosen = np.flatnonzero(np.abs(from_parent - page.to_parent) - page.radii <= limit)
-        vectors, refs = page.vectors[chosen], page.refs[chosen]
+            near = np.abs(from_parent - page.to_parent) - radii <= limit
+            if not near.all():
+                vectors, refs, radii = vectors[near], refs[near], radii[near]
         compared += len(refs)
         scores = vectors @ query
         if page.leaf:
             others = refs != own
-            best.add(scores[others], refs[others])
+            best.add(*((scores, refs) if others.all() else (scores[others], refs[others])))
             continue
         far = np.sqrt(np.maximum(0, norm + length * length - 2 * scores.astype(float)))
-        least = np.maximum(0, far - page.radii[chosen])
+        least = np.maximum(0, far - radii)
         for at in np.flatnonzero(least <= limit).tolist():
             heapq.heappush(heap, (float(least[at]), int(refs[at]), float(far[at])))
     return compared

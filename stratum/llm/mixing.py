@@ -124,7 +124,7 @@ def _cuts(docs: DataFrame, plan: DataFrame, source: Column, key: Column, tokens:
     )
 
 
-def mix(
+def _drawn(
     docs: DataFrame,
     tokens: Column,
     source_col: str = "source",
@@ -135,15 +135,9 @@ def mix(
     blocks: int = 1024,
     seed: int = 0,
 ) -> DataFrame:
-    """The mixed documents, one row per copy drawn.
-
-    Adds ``mix_pass`` (which pass over the source the copy belongs to),
-    ``mix_block`` (0 to ``blocks`` - 1) and ``mix_order`` (position inside the
-    block). Sorting by the last two gives the training order. Columns of the
-    documents whose names start with ``mix_`` are replaced.
-    """
-    docs = docs.drop(*(c for c in docs.columns if c.startswith("mix_")))
-    source, key = F.col(source_col), F.col(id_col)
+    """``row`` (all columns of a document), ``mix_pass``, ``mix_block`` and ``mix_order`` of each copy drawn."""
+    docs = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("s"), F.col(id_col).alias("k"), tokens.alias("n"))
+    source, key, tokens = F.col("s"), F.col("k"), F.col("n")
     repeats = F.col("mix_repeats")
     whole = F.floor(repeats + 1e-9)
     plan = weights(docs, source, tokens, target_entropy, max_repeats, budget).select(
@@ -161,8 +155,27 @@ def mix(
     drawn = drawn.where(last >= 0).withColumn("mix_pass", F.explode(F.sequence(F.lit(0).cast("long"), last)))
     at = _position(key, F.col("mix_pass"), seed) / float(1 << HASH_BITS)
     block = F.least(F.floor(blocks * (F.col("mix_pass") + at) / repeats), F.lit(blocks - 1))
-    return (
-        drawn.withColumn("mix_block", block.cast("int"))
-        .withColumn("mix_order", F.xxhash64(F.lit(seed + 1), F.col("mix_pass"), key))
-        .drop("mix_source", "mix_repeats", "mix_whole", "mix_cut")
-    )
+    order = F.xxhash64(F.lit(seed + 1), F.col("mix_pass"), key)
+    return drawn.select("row", "mix_pass", block.cast("int").alias("mix_block"), order.alias("mix_order"))
+
+
+def mix(docs: DataFrame, tokens: Column, **options: object) -> DataFrame:
+    """The mixed documents, one row per copy drawn; the options are those of ``repeat``.
+
+    Adds ``mix_pass`` (which pass over the source the copy belongs to),
+    ``mix_block`` (0 to ``blocks`` - 1, 1024 by default) and ``mix_order`` (position
+    inside the block). Sorting by the last two gives the training order. Columns of the
+    documents with these three names are replaced.
+    """
+    added = ["mix_pass", "mix_block", "mix_order"]
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in added]
+    return _drawn(docs, tokens, **options).select(*kept, *added)
+
+
+def repeat(docs: DataFrame, tokens: Column, **options: object) -> DataFrame:
+    """The mixed documents with their own columns only, one row per copy drawn.
+
+    ``source_col`` and ``id_col`` name columns of the documents. The mixture is set by
+    ``target_entropy`` (in nats) or ``max_repeats``, its size by ``budget`` (in tokens).
+    """
+    return _drawn(docs, tokens, **options).select("row.*")

@@ -2,7 +2,7 @@
 
 Every word of a text adds one path: itself and up to two words that follow. So one
 entry counts a phrase and all its beginnings. Entries lie in hash containers; one
-that grows too large bursts into two by the words at its depth, or moves one
+that grows too large bursts into several by the words at its depth, or moves one
 word deeper when all its entries share that word. The trie therefore stays shallow
 where phrases are rare and grows where many begin alike.
 """
@@ -17,6 +17,7 @@ import numpy as np
 BITS = 21
 WORD = (1 << BITS) - 1
 BURST = 32_768
+PARTS = 8
 
 
 class Node:
@@ -43,21 +44,19 @@ class Node:
                     self._burst(i)
 
     def _burst(self, i: int) -> None:
-        paths = np.fromiter(self.children[i], np.int64, len(self.children[i]))
-        words = np.sort(paths >> self.shift & WORD)
-        middle = words[len(words) // 2]
-        if middle == words[0]:
-            above = words[words > middle]
-            if not len(above):
-                if self.shift:
-                    self.children[i] = Node(self.shift - BITS, self.children[i])
-                return
-            middle = above[0]
-        low, high = Counter(), Counter()
-        for path, count in self.children[i].items():
-            (high if path >> self.shift & WORD >= middle else low)[path] = count
-        self.children[i : i + 1] = [low, high]
-        self.starts = np.insert(self.starts, i, middle)
+        full = self.children[i]
+        paths, counts = np.fromiter(full, np.int64, len(full)), np.fromiter(full.values(), np.int64, len(full))
+        words = paths >> self.shift & WORD
+        different = np.unique(words)
+        if len(different) == 1:
+            self.children[i] = Node(self.shift - BITS, full)
+            return
+        cuts = np.unique(np.sort(words)[len(words) * np.arange(1, PARTS) // PARTS])
+        cuts = cuts[cuts > different[0]] if cuts[-1] > different[0] else different[1:2]
+        place = np.searchsorted(cuts, words, side="right")
+        inside = [place == k for k in range(len(cuts) + 1)]
+        self.children[i : i + 1] = [Counter(dict(zip(paths[x].tolist(), counts[x].tolist(), strict=True))) for x in inside]
+        self.starts = np.insert(self.starts, i, cuts)
 
     def containers(self) -> Iterator[Counter]:
         for child in self.children:

@@ -5,7 +5,9 @@ characters. Marks inside words are left out, and single letters in a row (``i d
 also read as one word.
 Only the text enters a score. The model is fitted on at most ``sample`` labelled
 texts of each class; every text is scored whole. NULL and empty texts get the
-score of a text without any toxic word, and repeated rows get equal scores.
+score of a text without any toxic word, and repeated rows get equal scores. An empty
+table gives an empty result, and without labels of both kinds every text is clean.
+Other columns of the documents, whatever their names, are never read.
 """
 
 from __future__ import annotations
@@ -51,7 +53,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_col: str =
         for c in (0, 1)
     ]
     chosen = F.broadcast(classes[0].unionByName(classes[1]))
-    rows = docs.join(chosen, F.col(id_col) == F.col("l_id")).select(F.col(text_col).alias("text"), "toxic").collect()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = texts.join(chosen, F.col("id") == F.col("l_id")).select("text", "toxic").collect()
     rows = sorted(rows, key=lambda r: (r["toxic"], r["text"] or ""))
     words = [sorted({plain(w) for w in different_words(r["text"])} - {""}) for r in rows]
     return train(words, np.array([r["toxic"] for r in rows], bool))

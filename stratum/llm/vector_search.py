@@ -33,8 +33,8 @@ from stratum.llm.storage import stored
 from stratum.llm.vectors import lists, matrix
 
 BALLS = 4096
-TREE = 4096
-QUERY_BLOCK = 16_384
+TREE = 8192
+QUERY_BLOCK = 65_536
 
 _PAGES = (
     "ball int, part int, page int, leaf boolean, refs array<long>, vectors array<long>, heights array<double>, "
@@ -87,7 +87,8 @@ def _trees(placed: DataFrame, parts: DataFrame, length: int, top: float) -> Data
 
 def _searched(trees: DataFrame, queries: DataFrame, blocks: int, length: int, top: float, k: int) -> DataFrame:
     """``query_id, ids, scores``: the best of one tree for each row of ``queries`` (``ball, part, query_id, query, floor``)."""
-    exact = np.float64 if top * top < 2**52 else np.int64
+    # Products of vectors no longer than ``top`` are whole numbers that these types hold exactly.
+    exact = np.float32 if top * top < 2**23 else np.float64 if top * top < 2**52 else np.int64
 
     def found(pages: pa.Table, asked: pa.Table) -> pa.Table:
         pages = pages.sort_by("page")

@@ -95,12 +95,27 @@ def test_toxicity_of_odd_rows(spark):
     assert all(r["score"] < 0.5 for r in toxicity.score(docs, untrained).collect())
 
 
+def test_an_inserted_letter_does_not_hide_an_insult(spark, data_root):
+    """The insults are those of the labelled texts, each with every letter put in at every place."""
+    folder = str(data_root / "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    clashing = docs.withColumns({"toxic": F.lit("no"), "l_id": F.lit(1)})
+    model = toxicity.fit(clashing, labels)
+    for word in ("idiot", "scum", "loser", "moron", "trash", "clown"):
+        changed = [word[:i] + x + word[i:] for i in range(1, len(word)) for x in "abcdefghijklmnopqrstuvwxyz"]
+        assert model.probability(model.margins([word]))[0] >= 0.5
+        assert np.mean(model.probability(model.margins(changed)) >= 0.5) >= 0.8
+    assert toxicity.score(clashing.limit(0), model).count() == 0
+
+
 def test_pipeline_keeps_the_columns_and_only_good_documents(spark, data_root):
     folder = str(data_root / "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
+    own = docs.withColumns({"mix_note": F.lit("n"), "mix_pass": F.col("doc_id") + 1, "digest": F.lit("d"), "kept": F.lit(0), "row": F.lit(7)})
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        kept = stage(spark, docs, folder)
-        assert kept.columns == docs.columns, name
+        kept = stage(spark, own, folder)
+        assert kept.columns == own.columns, name
+        assert kept.where("mix_note != 'n' OR mix_pass != doc_id + 1 OR digest != 'd' OR kept != 0 OR row != 7").count() == 0, name
         assert stage(spark, docs.limit(0), folder).count() == 0, name
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == [*docs.columns, "token_ids"]
