@@ -36,8 +36,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of small sources; every document stays at least once."""
-    drawn = mixing.mix(docs, F.size(words(F.col("text"))), max_repeats=MAX_REPEATS)
-    return drawn.select(docs.columns)
+    return mixing.repeat(docs, F.size(words(F.col("text"))), max_repeats=MAX_REPEATS)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
