@@ -198,12 +198,12 @@ def interval_problems(history: DataFrame, key: str) -> DataFrame:
     nxt = F.lead(VALID_FROM).over(w)
     per_version = history.select(
         key,
-        is_open().cast("int").alias("__open"),
+        is_open().alias("__open"),
         (F.col(VALID_TO) > nxt).alias("__overlap"),
         (F.col(VALID_TO) < nxt).alias("__gap"),
     )
     per_key = per_version.groupBy(key).agg(
-        F.sum("__open").alias("__opens"),
+        F.count_if(F.col("__open")).alias("__opens"),
         F.max(F.coalesce(F.col("__overlap"), F.lit(False))).alias("__any_overlap"),
         F.max(F.coalesce(F.col("__gap"), F.lit(False))).alias("__any_gap"),
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratum.functions.columns import as_column
 from stratum.operators.history import run_states
 from stratum.operators.incremental import (
     MARK,
@@ -136,6 +137,7 @@ def sync_lag_seconds(cursor: str = CURSOR, run: str = RUN) -> Column:
 
 def approx_lag_quantiles(
     landed: DataFrame,
+    initial_copy: object,
     cursor: str = CURSOR,
     run: str = RUN,
     quantiles: tuple[float, ...] = (0.5, 0.9, 0.99),
@@ -143,11 +145,10 @@ def approx_lag_quantiles(
 ) -> DataFrame:
     """Approximate quantiles of landing delay (sync time minus change time).
 
-    The first sync copies records of any age, so its rows are not delays and
-    are left out. Rank error is at most ``1/accuracy`` of the row count.
+    The sync at ``initial_copy`` copied records of any age, so its rows are not
+    delays and are left out. Rank error is at most ``1/accuracy`` of the row count.
     """
-    first_sync = landed.agg(F.min(run)).scalar()
-    rows = landed.where(F.col(cursor).isNotNull() & (F.col(run) > first_sync))
+    rows = landed.where(F.col(cursor).isNotNull() & (F.col(run) > as_column(initial_copy)))
     q = F.percentile_approx(sync_lag_seconds(cursor, run), list(quantiles), accuracy)
     agg = rows.agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
     names = [f"p{int(round(x * 100))}" for x in quantiles]
@@ -155,3 +156,27 @@ def approx_lag_quantiles(
         F.col("n").cast("bigint"),
         *[F.col("__q")[i].cast("double").alias(name) for i, name in enumerate(names)],
     )
+
+
+def missed_sync_days(landed: DataFrame, hour: int = 11, cursor: str = CURSOR, run: str = RUN) -> DataFrame:
+    """Days without the sync planned at ``hour``: ``missed_day, next_sync, delayed_rows``.
+
+    ``landed`` has the sync time and cursor of the rows of all tables. A day counts
+    from the first to the last sync if nothing landed on it. ``delayed_rows`` are
+    the changes that the missed sync would have copied and ``next_sync`` did.
+    """
+    # A change belongs to the first planned sync at or after it.
+    planned = F.to_date(F.col(cursor) + F.make_dt_interval(hours=F.lit(24 - hour)) - F.expr("INTERVAL '0.000001' SECOND"))
+    changes = landed.groupBy(run, planned.alias("missed_day")).agg(F.count("*").alias("delayed_rows"))
+    syncs = landed.groupBy(F.to_date(run).alias("day")).agg(F.min(run).alias("first_sync"))
+    calendar = syncs.agg(F.min("day").alias("low"), F.max("day").alias("high")).where("low IS NOT NULL").select(
+        F.explode(F.sequence("low", "high")).alias("day")
+    )
+    # One row for each calendar day: the only step that one task does alone.
+    later = Window.orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    days = calendar.join(syncs, "day", "left").withColumn("next_sync", F.min("first_sync").over(later))
+    missed = days.where(F.col("first_sync").isNull()).select(F.col("day").alias("missed_day"), "next_sync")
+    late = changes.withColumnRenamed(run, "next_sync")
+    return missed.join(late, ["missed_day", "next_sync"], "left").select(
+        "missed_day", "next_sync", F.coalesce("delayed_rows", F.lit(0)).cast("bigint").alias("delayed_rows")
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stratum.functions.columns import as_column, floor_timestamp
 from stratum.operators import checks as chk
 from stratum.operators import explore, history, landing_quality
-from stratum.plans import fanout, jobs
+from stratum.plans import fanout, jobs, retail
 from stratum.plans.jobs import HistoryJob, SilverJob
 from stratum.plans.retail import Warehouse, silver_full_refresh, union_all
 from stratum.plans.suites import WIDE_IDS, gold_suite, silver_suite
@@ -42,6 +42,9 @@ from stratum.sources.store import TableStore
 # Default moment of the point-in-time customer dimension.
 DEFAULT_AS_OF = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
+# The sync that first copied every record, whatever its age.
+INITIAL_COPY = datetime(2025, 1, 1, 11, tzinfo=timezone.utc)
+
 
 # -- silver, lazily (the persisted jobs are in stratum.plans.jobs) ------------------
 
@@ -474,7 +477,7 @@ def approx_distinct_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
 def approx_sync_lag_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     wh = Warehouse(spark, landing_dir)
     parts = [
-        landing_quality.approx_lag_quantiles(wh.landed(e)).select(
+        landing_quality.approx_lag_quantiles(wh.landed(e), INITIAL_COPY).select(
             F.lit(e.name).alias("table_name"), "n", "p50", "p90", "p99"
         )
         for e in ENTITIES.values()
@@ -482,6 +485,18 @@ def approx_sync_lag_quantiles(spark: SparkSession, landing_dir: str) -> DataFram
     return union_all(parts)
 
 
+def missed_sync_days(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Days on which no table received its daily sync, and the changes that came late because of it."""
+    wh = Warehouse(spark, landing_dir)
+    return landing_quality.missed_sync_days(union_all([wh.landed(e).select(RUN, CURSOR) for e in ENTITIES.values()]))
+
+
+def monthly_sales(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Sales of each month by store and product category, from facts without fan-out."""
+    wh = Warehouse(spark, landing_dir)
+    return retail.monthly_sales(wh.fact_order_items(), wh.fact_orders_per_order(), wh.dim(PRODUCTS))
+
+
 def fanout_overcount_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Order revenue summed once per order versus over the fanned-out fact."""
     return fanout.overcount_totals(Warehouse(spark, landing_dir))

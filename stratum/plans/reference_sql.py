@@ -162,6 +162,7 @@ _STANDALONE = {
     "bronze_duplicate_keys",
     "bronze_high_water_marks",
     "bronze_cdc_extract",
+    "missed_sync_days",
 }
 
 

@@ -125,22 +125,86 @@ def fact_orders_per_order(silver_orders: DataFrame, build_ts: Column) -> DataFra
     return audit_stamp(silver_orders.select(*cols), "fct_processed_at", build_ts)
 
 
-WIDE_COLUMNS = (
-    "order_id store_id order_timestamp payment_method order_status total_amount "
-    "order_created_timestamp order_updated_timestamp order_is_active order_processed_at "
-    "obt_b_processed_at customer_id customer_first_name customer_last_name customer_email "
-    "customer_phone customer_city customer_province customer_country "
-    "customer_created_timestamp customer_updated_timestamp customer_is_active "
-    "customer_processed_at order_item_id quantity unit_price line_amount "
-    "order_item_created_timestamp order_item_updated_timestamp order_item_is_active "
-    "order_item_processed_at product_id product_name category brand price "
-    "product_created_timestamp product_updated_timestamp product_is_active "
-    "product_processed_at employee_id employee_first_name employee_last_name employee_email "
-    "job_title salary employee_created_timestamp employee_updated_timestamp "
-    "employee_is_active employee_processed_at store_name store_city store_province "
-    "store_country store_created_timestamp store_updated_timestamp store_is_active "
-    "store_processed_at"
-).split()
+def monthly_sales(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines, orders, units and revenue by month, store and product category.
+
+    Every fact line counts once. Lines whose order or product is missing, or has
+    no value there, count under NULL. Case and outer spaces of a category don't matter.
+    """
+    month = F.trunc(F.to_date("order_timestamp"), "month")
+    sold = orders.select("order_id", month.alias("month"), "store_id")
+    kinds = products.select("product_id", F.lower(F.trim("category")).alias("category"))
+    lines = items.select("order_id", "product_id", "quantity", "line_amount")
+    return lines.join(sold, "order_id", "left").join(kinds, "product_id", "left").groupBy(
+        "month", "store_id", "category"
+    ).agg(
+        F.count("*").alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce(F.sum("line_amount"), F.lit(0)).cast("decimal(22,2)").alias("revenue"),
+    )
+
+
+WIDE_COLUMNS = [
+    "order_id",
+    "store_id",
+    "order_timestamp",
+    "payment_method",
+    "order_status",
+    "total_amount",
+    "order_created_timestamp",
+    "order_updated_timestamp",
+    "order_is_active",
+    "order_processed_at",
+    "obt_b_processed_at",
+    "customer_id",
+    "customer_first_name",
+    "customer_last_name",
+    "customer_email",
+    "customer_phone",
+    "customer_city",
+    "customer_province",
+    "customer_country",
+    "customer_created_timestamp",
+    "customer_updated_timestamp",
+    "customer_is_active",
+    "customer_processed_at",
+    "order_item_id",
+    "quantity",
+    "unit_price",
+    "line_amount",
+    "order_item_created_timestamp",
+    "order_item_updated_timestamp",
+    "order_item_is_active",
+    "order_item_processed_at",
+    "product_id",
+    "product_name",
+    "category",
+    "brand",
+    "price",
+    "product_created_timestamp",
+    "product_updated_timestamp",
+    "product_is_active",
+    "product_processed_at",
+    "employee_id",
+    "employee_first_name",
+    "employee_last_name",
+    "employee_email",
+    "job_title",
+    "salary",
+    "employee_created_timestamp",
+    "employee_updated_timestamp",
+    "employee_is_active",
+    "employee_processed_at",
+    "store_name",
+    "store_city",
+    "store_province",
+    "store_country",
+    "store_created_timestamp",
+    "store_updated_timestamp",
+    "store_is_active",
+    "store_processed_at",
+]
 
 
 def wide_orders(

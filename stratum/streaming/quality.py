@@ -2,12 +2,13 @@
 
 State carried between micro-batches, in a ``TableStore``:
 
-* ``<table>_quality``  - the metrics of every sync measured so far (appended),
-* ``<table>_seen``     - a 256-bit digest of every distinct row seen so far,
-* the greatest cursor seen so far (in the metrics commits).
+* ``<table>_quality``  - the metrics and the greatest cursor of every sync measured so far,
+* ``<table>_seen``     - a 256-bit digest of every distinct row seen so far.
 
-A sync's numbers depend only on earlier syncs, never on how syncs are grouped
-into micro-batches, so the result is the same for any trigger.
+A sync's numbers depend only on earlier syncs, never on how rows are grouped
+into micro-batches: the rows of a sync that is split over several batches are
+added to its metrics as they arrive. A batch that is retried after its commit
+changes nothing.
 """
 
 from __future__ import annotations
@@ -18,10 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stratum.functions.columns import as_column
 from stratum.operators.incremental import FIRST, MARK, sync_runs
+from stratum.operators.sizing import bounded_broadcast
 from stratum.schemas import CURSOR, RUN, Entity
 from stratum.sources.store import RECORD_TIMESTAMP_FORMAT, TableStore
 
 DIGEST = "__digest"
+GREATEST = "greatest_cursor"
+COUNTS = ["rows", "null_cursor", "behind_mark", "replays"]
 
 
 def row_digest(columns: list[str]):
@@ -34,18 +38,18 @@ def row_digest(columns: list[str]):
 def sync_quality(
     batch: DataFrame,
     seen: DataFrame | None,
-    mark_before: object | None,
+    earlier: DataFrame | None,
     cursor: str = CURSOR,
     run: str = RUN,
 ) -> DataFrame:
-    """Metrics of the syncs in ``batch`` given the digests and mark of earlier syncs."""
+    """Metrics of the syncs in ``batch``, given the digests of earlier rows and the metrics of earlier syncs."""
     cols = [c for c in batch.columns if c != run]
     rows = batch.select(*batch.columns, row_digest(cols).alias(DIGEST))
-    start = as_column(mark_before) if mark_before is not None else None
-    runs = sync_runs(batch, cursor, run, start, first_run_open=mark_before is None).select(
-        run, MARK, FIRST
-    )
-    marked = rows.join(F.broadcast(runs), run)
+    cursors = batch.groupBy(run).agg(F.max(cursor).alias(cursor))
+    if earlier is not None:
+        cursors = cursors.unionByName(earlier.select(run, F.col(GREATEST).alias(cursor)))
+    runs = sync_runs(cursors, cursor, run).select(run, MARK, FIRST)
+    marked = rows.join(bounded_broadcast(runs), run)
     behind = (~F.col(FIRST)) & F.coalesce(F.col(cursor) <= F.col(MARK), F.lit(False))
     copies = marked.groupBy(DIGEST, run).agg(F.count(F.lit(1)).alias("__copies"))
     if seen is not None:
@@ -58,21 +62,22 @@ def sync_quality(
             .distinct()
         )
         copies = copies.join(known, copies[DIGEST] == known["__known"], "left")
-        earlier = F.col("__known").isNotNull()
+        repeated = F.col("__known").isNotNull()
     else:
-        earlier = F.lit(False)
+        repeated = F.lit(False)
     first_sync = F.min(run).over(Window.partitionBy(DIGEST))
     replays = copies.select(
         run,
         (
             F.col("__copies")
-            - F.when(~earlier & (F.col(run) == first_sync), 1).otherwise(0)
+            - F.when(~repeated & (F.col(run) == first_sync), 1).otherwise(0)
         ).alias("__replays"),
     ).groupBy(run).agg(F.sum("__replays").alias("replays"))
     counts = marked.groupBy(run).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col(cursor).isNull()).alias("null_cursor"),
         F.count_if(behind).alias("behind_mark"),
+        F.max(cursor).alias(GREATEST),
     )
     return counts.join(replays, run, "left").select(
         run,
@@ -80,6 +85,7 @@ def sync_quality(
         F.col("null_cursor").cast("bigint"),
         F.col("behind_mark").cast("bigint"),
         F.coalesce("replays", F.lit(0)).cast("bigint").alias("replays"),
+        GREATEST,
     )
 
 
@@ -98,49 +104,46 @@ class LandingQuality:
     def seen_table(self) -> str:
         return f"{self.entity.name}_seen"
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int, stream: str = "") -> None:
+        """Add one micro-batch; ``stream`` tells streams with their own batch numbers apart.
+
+        Another stream starts over with rows that are known, so of its rows only those
+        of later syncs count.
+        """
         last = self.store.latest_commit(self.metrics_table)
-        if last is not None and last.last_run is not None:
-            batch = batch.where(F.col(RUN) > as_column(last.last_run))
-        newest_run = batch.agg(F.max(RUN), F.max(CURSOR)).collect()[0]
-        if newest_run[0] is None:
+        note = f"batch {batch_id} of {stream}"
+        if last is not None and last.note == note:
+            return
+        if last is not None:
+            known = as_column(last.last_run)
+            same = last.note.partition(" of ")[2] == stream
+            batch = batch.where(F.col(RUN) >= known if same else F.col(RUN) > known)
+        newest_run = batch.agg(F.max(RUN)).collect()[0][0]
+        if newest_run is None:
             return
-        # Use the digests that belong to the last committed metrics, so a batch
-        # retried after a crash does not count its own rows as replays.
-        seen_commits = [
-            c for c in self.store.commits(self.seen_table)
-            if last is not None and c.last_run is not None and c.last_run <= last.last_run
-        ]
-        seen_version = seen_commits[-1].version if seen_commits else None
-        seen = None
-        if seen_commits:
-            paths = [self.store.data_path(self.seen_table, c.version) for c in seen_commits]
+        # Both tables get one version for each batch. Digests of a later version than
+        # the metrics belong to a batch that failed in between; they are written anew.
+        version = 0 if last is None else last.version + 1
+        seen, previous = None, None
+        if last is not None:
+            paths = [self.store.data_path(self.seen_table, v) for v in range(version)]
             seen = self.store.spark.read.parquet(*paths)
-        previous = self.store.read(self.metrics_table)
-        mark = last.mark if last is not None else None
-        metrics = sync_quality(batch, seen, mark)
-        cols = [c for c in batch.columns if c != RUN]
-        # Digests are stored as one delta per batch; earlier deltas are never rewritten.
-        digests = batch.select(row_digest(cols).alias(DIGEST)).distinct()
-        next_seen = 0 if seen_version is None else seen_version + 1
-        self.store.write(
-            self.seen_table, digests, last_run=newest_run[0], note="digests", version=next_seen
-        )
-        combined = metrics if previous is None else previous.unionByName(metrics)
-        new_mark = newest_run[1]
-        if mark is not None and (new_mark is None or mark > new_mark):
-            new_mark = mark
-        self.store.write(
-            self.metrics_table, combined, last_run=newest_run[0], mark=new_mark, note="metrics"
-        )
+            previous = self.store.read(self.metrics_table, last.version)
+        metrics = sync_quality(batch, seen, previous)
+        digests = batch.select(row_digest([c for c in batch.columns if c != RUN]).alias(DIGEST)).distinct()
+        self.store.write(self.seen_table, digests, last_run=newest_run, note=note, version=version)
+        if previous is not None:
+            added = [F.sum(c).alias(c) for c in COUNTS]
+            metrics = previous.unionByName(metrics).groupBy(RUN).agg(*added, F.max(GREATEST).alias(GREATEST))
+        self.store.write(self.metrics_table, metrics, last_run=newest_run, note=note, version=version)
 
     def start(self, stream: DataFrame, checkpoint_location: str) -> StreamingQuery:
         return (
-            stream.writeStream.foreachBatch(self.process)
+            stream.writeStream.foreachBatch(lambda batch, number: self.process(batch, number, checkpoint_location))
             .option("checkpointLocation", checkpoint_location)
             .trigger(availableNow=True)
             .start()
         )
 
     def metrics(self) -> DataFrame:
-        return self.store.read(self.metrics_table)
+        return self.store.read(self.metrics_table).drop(GREATEST)

@@ -73,12 +73,11 @@ def test_approx_distinct_within_five_percent(spark, sf001):
 
 def test_lag_quantiles_rank_error_within_one_percent(spark, sf001):
     landed = read_landing(spark, sf001, ORDER_ITEMS)
-    row = approx_lag_quantiles(landed).collect()[0]
-    first = landed.agg(F.min("synced_at")).collect()[0][0]
+    row = approx_lag_quantiles(landed, queries.INITIAL_COPY).collect()[0]
     lags = sorted(
         (r["synced_at"] - r["updated_timestamp"]).total_seconds()
         for r in landed.where(
-            F.col("updated_timestamp").isNotNull() & (F.col("synced_at") > F.lit(first))
+            F.col("updated_timestamp").isNotNull() & (F.col("synced_at") > F.lit(queries.INITIAL_COPY))
         ).collect()
     )
     n = len(lags)

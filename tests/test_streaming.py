@@ -96,6 +96,27 @@ def test_landing_quality_independent_of_batching(spark, sf0001, tmp_path):
     assert sum(r[4] for r in results[0]) == landed.count() - landed.drop("synced_at").distinct().count()
 
 
+def test_a_split_sync_is_measured_whole(spark, tmp_path):
+    """Sync 1 arrives in three batches, one of which is retried, and sync 2 comes along with its end."""
+    from helpers import KV_SCHEMA, day
+
+    first = [(1, "a", day(1), day(100)), (2, "b", None, day(100))]
+    rest = [
+        [(3, "c", day(3), day(101)), (1, "a", day(1), day(101))],
+        [(4, "d", day(9), day(101)), (3, "c", day(3), day(101)), (5, "e", None, day(101))],
+        [(6, "f", day(1), day(101)), (7, "g", day(9), day(102)), (8, "h", day(10), day(102))],
+    ]
+    frame = lambda rows: spark.createDataFrame(rows, KV_SCHEMA)
+    found = []
+    for batches in ([first, *rest], [first + rest[0] + rest[1] + rest[2]]):
+        job = LandingQuality(TableStore(spark, str(tmp_path / f"quality{len(batches)}")), ORDERS)
+        for number, rows in enumerate(batches):
+            job.process(frame(rows), number)
+            job.process(frame(rows), number)
+        found.append(values(job.metrics(), "synced_at", "rows", "null_cursor", "behind_mark", "replays"))
+    assert found[0] == found[1] == [(day(100), 2, 1, 0, 0), (day(101), 6, 1, 2, 2), (day(102), 2, 0, 1, 0)]
+
+
 def test_capture_stream_polls_each_change_once(spark, sf0001, tmp_path):
     import time
 
