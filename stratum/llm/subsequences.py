@@ -79,12 +79,17 @@ class _Subsequences:
             total[:-c] += weight * table[slots]
         return np.add.reduceat(total, self.starts) / self.norm
 
-    def compare(self, profiles: list[np.ndarray]) -> np.ndarray:
-        """The similarity of each word to each landmark, given the landmarks' own tables."""
-        used = np.flatnonzero(np.logical_or.reduce([x != 0 for x in profiles]))
+    def compare(self, profiles: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The similarity of each word to each landmark, given the landmarks' profiles."""
+        return np.hstack([self._compare(profiles[i : i + 64]) for i in range(0, len(profiles), 64)])
+
+    def _compare(self, profiles: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        used = np.unique(np.concatenate([slots for slots, _ in profiles]))
         place = np.full(1 << TABLE_BITS, -1, np.int32)
         place[used] = np.arange(len(used))
-        weights = np.stack([x[used] for x in profiles], axis=1)
+        weights = np.zeros((len(used), len(profiles)), np.float32)
+        for i, (slots, own) in enumerate(profiles):
+            weights[place[slots], i] = own
         near = np.zeros((len(self.starts), len(profiles)), np.float32)
         for _, slots, weight in self.found:
             at = np.flatnonzero((place[slots] >= 0) & (weight > 0))
@@ -95,18 +100,19 @@ class _Subsequences:
         return near / self.norm[:, None]
 
 
-def _weighted(words: list[str], table: np.ndarray, part: int = 20_000) -> np.ndarray:
+def _weighted(words: list[str], table: np.ndarray, part: int = 5_000) -> np.ndarray:
     parts = [words[i : i + part] for i in range(0, len(words), part)]
     return np.concatenate([_Subsequences(x).weigh(table) for x in parts])
 
 
-def _profile(word: str) -> np.ndarray:
-    """A landmark's own table: its subsequences' weights over its norm."""
+def _profile(word: str) -> tuple[np.ndarray, np.ndarray]:
+    """The table slots of a landmark's subsequences, and their weights over its norm."""
     classes, _, norm = _classes([word])
-    inside, table = classes != CLASSES - 1, np.zeros(1 << TABLE_BITS, np.float32)
-    for a, b, c, w in _OFFSETS:
-        np.add.at(table, _slots(classes, a, b, c)[inside[:-c] & inside[c:]], w)
-    return table / norm[0]
+    inside = classes != CLASSES - 1
+    found = [(_slots(classes, a, b, c)[inside[:-c] & inside[c:]], w) for a, b, c, w in _OFFSETS]
+    slots, place = np.unique(np.concatenate([x for x, _ in found]), return_inverse=True)
+    weights = np.bincount(place, np.concatenate([np.full(len(x), w) for x, w in found]), len(slots))
+    return slots, (weights / norm[0]).astype(np.float32)
 
 
 def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1e-1) -> np.ndarray:
@@ -203,7 +209,10 @@ def _machine(bad: Counter, clean: list[str], usual: Counter, hard: list[str]) ->
     y = np.r_[np.ones(len(words)), -np.ones(len(clean))]
     share, often = np.sqrt([bad[w] for w in words]), np.sqrt([1 + min(usual[w], 100) for w in clean])
     w = _svm(near @ project, y, 1000 * np.r_[2 * share / share.sum(), 5 * often / often.sum()])
-    return sum(np.float32(x) * profile for x, profile in zip(project @ w[:-1], profiles, strict=True)), float(w[-1])
+    table = np.zeros(1 << TABLE_BITS, np.float32)
+    for share, (slots, own) in zip(project @ w[:-1], profiles, strict=True):
+        table[slots] += np.float32(share) * own
+    return table, float(w[-1])
 
 
 def _limit(most: np.ndarray, toxic: np.ndarray) -> float:
