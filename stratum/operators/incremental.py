@@ -233,6 +233,7 @@ def replay_upsert(
     previous: DataFrame | None = None,
     run_clock: Callable[[Column], Column] | None = None,
     stamp_col: str = STAMP,
+    start_mark: Column | None = None,
 ) -> DataFrame:
     """The keyed table after applying every run of ``landed`` in run order.
 
@@ -240,9 +241,11 @@ def replay_upsert(
     ascending order, starting from ``previous`` (``None`` for a first load).
     ``run_clock`` maps the run column to the stamp written by that run; by
     default a run is stamped with its own sync time, which makes a replay
-    reproducible.
+    reproducible. ``start_mark`` is the whole table's mark where ``previous`` is
+    only the part of it that the runs change.
     """
-    start_mark = high_water_mark(previous, cursor) if previous is not None else None
+    if start_mark is None and previous is not None:
+        start_mark = high_water_mark(previous, cursor)
     kept = replay_kept(landed, cursor, run, start_mark, first_run_open=previous is None)
     kept = kept.drop(MARK, FIRST)
     ties = default_tie_breakers(landed, [key, cursor, run])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -23,7 +24,7 @@ from stratum.plans import retail
 from stratum.plans.suites import gold_suite, silver_suite, wide_suite
 from stratum.schemas import CURSOR, CUSTOMERS, EMPLOYEES, ENTITIES, PRODUCTS, RUN, STORES, Entity
 from stratum.sources.landing import conform, read_landing
-from stratum.sources.store import Commit, TableStore
+from stratum.sources.store import Commit, TableStore, key_bucket
 
 HISTORY_ENTITIES = (CUSTOMERS, STORES, PRODUCTS, EMPLOYEES)
 
@@ -67,27 +68,35 @@ def rest_of_run(rows: DataFrame, commit: Commit) -> DataFrame:
 
 
 class SilverJob:
-    """Incremental upsert of one landing table into its keyed silver table."""
+    """Incremental upsert of one landing table into its keyed silver table.
+
+    The table is stored in buckets of ``bucket_ids`` neighbouring keys. A run writes
+    only the buckets in which a record changes.
+    """
 
     def __init__(
         self,
         store: TableStore,
         entity: Entity,
         run_clock: Callable[[Column], Column] | None = None,
+        bucket_ids: int | None = None,
     ):
         self.store = store
         self.entity = entity
         self.run_clock = run_clock
+        self.bucket = key_bucket(entity.key, bucket_ids or entity.bucket_ids)
 
     @property
     def table(self) -> str:
         return self.entity.silver
 
     def current(self) -> tuple[DataFrame | None, Commit | None]:
-        commit = self.store.latest_commit(self.table)
-        if commit is None:
-            return None, None
-        return self.store.read(self.table, commit.version), commit
+        commit = self.store.finish(self.table)
+        return (None if commit is None else self.store.read(self.table)), commit
+
+    def buckets(self, rows: DataFrame) -> list[int]:
+        """The buckets of these rows: a short list, as a bucket is a large part of a table."""
+        return [r[0] for r in rows.select(self.bucket).distinct().collect()]
 
     def pending(self, landed: DataFrame, commit: Commit | None) -> DataFrame:
         """Landed rows of runs after the last committed one."""
@@ -120,12 +129,14 @@ class SilverJob:
         previous, commit = self.current()
         if only_new and commit is not None and commit.last_run is not None:
             rest = rest_of_run(conform(landed, self.entity), commit)
-            if not rest.isEmpty():
-                written = self.store.write(
-                    self.table, self.with_rest(previous, rest), last_run=commit.last_run,
-                    mark_column=CURSOR, note="rest of run", run_mark=commit.run_mark,
+            if buckets := self.buckets(rest):
+                stored = self.store.read(self.table, buckets=buckets)
+                commit = self.store.replace_buckets(
+                    self.table, self.with_rest(stored, rest), commit, self.bucket,
+                    last_run=commit.last_run, mark_column=CURSOR, mark=commit.mark,
+                    note="rest of run", run_mark=commit.run_mark,
                 )
-                previous, commit = self.store.read(self.table, written.version), written
+                previous = self.store.read(self.table)
         rows = self.pending(landed, commit)
         if until is not None:
             rows = rows.where(F.col(RUN) <= as_column(until))
@@ -137,14 +148,62 @@ class SilverJob:
                 self.store.write(self.table, empty, mark_column=CURSOR, note="empty")
                 return self.store.read(self.table)
             return previous
-        if commit is not None and commit.last_run is None:
-            previous = None  # nothing had landed before: this is the first run
-        table = retail.silver_table(rows, self.entity, previous, self.run_clock)
-        written = self.store.write(
-            self.table, table, last_run=last_run, mark_column=CURSOR, note="upsert",
-            run_mark=mark_before(rows, last_run, commit),
+        progress = {"last_run": last_run, "run_mark": mark_before(rows, last_run, commit)}
+        if commit is None or commit.last_run is None:  # nothing had landed before: the first run
+            table = retail.silver_table(rows, self.entity, None, self.run_clock)
+            self.store.write(
+                self.table, table, mark_column=CURSOR, note="upsert", bucket=self.bucket, **progress
+            )
+            return self.store.read(self.table)
+        mark = as_column(commit.mark)
+        buckets = self.buckets(rows.where(F.col(CURSOR) > mark))
+        if buckets:
+            stored = self.store.read(self.table, buckets=buckets)
+            table = retail.silver_table(rows, self.entity, stored, self.run_clock, mark)
+            self.store.replace_buckets(
+                self.table, table, commit, self.bucket,
+                mark_column=CURSOR, mark=commit.mark, note="upsert", **progress,
+            )
+        else:  # the runs hold late rows only
+            folder = commit.version if commit.folder is None else commit.folder
+            self.store.commit(replace(commit, version=commit.version + 1, folder=folder, **progress))
+        return self.store.read(self.table)
+
+    def refresh(self, landed: DataFrame, stamp: Column | None = None) -> DataFrame:
+        """Replace the stored table by one built from every landed row, marks ignored.
+
+        This recovers changes that landed too late for the incremental runs. Later
+        runs go on from the new table. Returns the records that were added or moved
+        to another cursor: ``record_id, change, old_updated_timestamp,
+        new_updated_timestamp``.
+        """
+        before, _ = self.current()
+        rows = conform(landed, self.entity)
+        last_run = _collect_scalar(rows.agg(F.max(RUN)))
+        if last_run is None:  # nothing landed, so nothing to recover
+            same = self.run(landed)
+            return self.moved(same, same)
+        table = retail.silver_full_refresh(rows, self.entity, as_column(last_run) if stamp is None else stamp)
+        self.store.write(
+            self.table, table, last_run=last_run, mark_column=CURSOR, note="full refresh",
+            run_mark=mark_before(rows, last_run, None), bucket=self.bucket,
+        )
+        after = self.store.read(self.table)
+        return self.moved(after.limit(0) if before is None else before, after)
+
+    def moved(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """Records that ``after`` adds to ``before`` or has with another cursor."""
+        key = self.entity.key
+        old = before.select(F.col(key).alias("old_id"), F.col(CURSOR).alias("old_updated_timestamp"))
+        new = after.select(F.col(key).alias("record_id"), F.col(CURSOR).alias("new_updated_timestamp"))
+        added = F.col("old_id").isNull()
+        same = F.col("old_updated_timestamp").eqNullSafe(F.col("new_updated_timestamp"))
+        return new.join(old, new["record_id"] == old["old_id"], "left").where(added | ~same).select(
+            "record_id",
+            F.when(added, "added").otherwise("advanced").alias("change"),
+            "old_updated_timestamp",
+            "new_updated_timestamp",
         )
-        return self.store.read(self.table, written.version)
 
 
 class HistoryJob:

@@ -88,10 +88,12 @@ def silver_table(
     entity: Entity,
     previous: DataFrame | None = None,
     run_clock: Callable[[Column], Column] | None = None,
+    start_mark: Column | None = None,
 ) -> DataFrame:
     """The keyed silver table after applying every sync run of ``landed``."""
     return replay_upsert(
-        conform(landed, entity), entity.key, CURSOR, RUN, previous=previous, run_clock=run_clock
+        conform(landed, entity), entity.key, CURSOR, RUN,
+        previous=previous, run_clock=run_clock, start_mark=start_mark,
     )
 
 

@@ -44,6 +44,8 @@ class Entity:
     key: str
     prefix: str
     schema: StructType
+    # How many neighbouring keys share a bucket of the stored table.
+    bucket_ids: int = 1_000_000
 
     @property
     def landing(self) -> str:
@@ -147,6 +149,7 @@ ORDER_ITEMS = Entity(
         ("unit_price", DecimalType(10, 2)),
         ("line_amount", DecimalType(12, 2)),
     ),
+    bucket_ids=100_000_000,  # a line's id is its order's id times 100 plus its number
 )
 
 ENTITIES: dict[str, Entity] = {

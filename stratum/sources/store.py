@@ -10,16 +10,21 @@ commit record written *after* the data makes the version visible:
 A job that dies mid-write leaves an uncommitted folder; the next attempt
 writes the same version number again with overwrite, so nothing half-written
 is ever read and no run is applied twice.
+
+A large keyed table can be laid out in buckets, ranges of its key. A small
+change then rewrites only the buckets it touches (``replace_buckets``): they are
+written beside the table first and overwrite the table's partitions once they are
+complete. If the job dies in between, ``finish`` repeats the second step.
 """
 
 from __future__ import annotations
 
 import threading
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +34,9 @@ from stratum.functions.columns import floor_timestamp
 # microsecond early would let an applied row pass the filter again.
 RECORD_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Partition column of bucketed tables; readers of a table never see it.
+BUCKET = "key_bucket"
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("table", T.StringType()),
@@ -39,10 +47,20 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("note", T.StringType()),
         T.StructField("run_mark", T.TimestampType()),
+        T.StructField("folder", T.LongType()),
     ]
 )
 
 
+def key_bucket(key: str, ids: int) -> Column:
+    """The bucket of a whole-number key: ``ids`` neighbouring keys share one.
+
+    Keys are given out in order, so recent records lie in few buckets. NULL keys
+    have bucket -1.
+    """
+    return F.coalesce(F.floor(F.col(key) / F.lit(ids)), F.lit(-1)).cast("long")
+
+
 @dataclass(frozen=True)
 class Commit:
     table: str
@@ -54,6 +72,8 @@ class Commit:
     note: str | None = None
     # The high-water mark before ``last_run``; None when that was the first run.
     run_mark: datetime | None = None
+    # The version whose folder holds the data, if not this one.
+    folder: int | None = None
 
 
 class TableStore:
@@ -76,7 +96,7 @@ class TableStore:
 
     def _write_marker(self) -> None:
         record = self.spark.createDataFrame(
-            [("_store", -1, None, None, 0, datetime.now().astimezone(), "store", None)], COMMIT_SCHEMA
+            [("_store", -1, None, None, 0, datetime.now().astimezone(), "store", None, None)], COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("overwrite").option(
             "timestampFormat", RECORD_TIMESTAMP_FORMAT
@@ -109,13 +129,23 @@ class TableStore:
         commits = self.commits(table)
         return commits[-1] if commits else None
 
-    def read(self, table: str, version: int | None = None) -> DataFrame | None:
+    def read(
+        self, table: str, version: int | None = None, buckets: list[int] | None = None
+    ) -> DataFrame | None:
+        """The table, or only some of its buckets; None if it was never written.
+
+        Buckets are replaced in place, so an older version of a bucketed table can
+        be read only until then.
+        """
         if version is None:
             commit = self.latest_commit(table)
             if commit is None:
                 return None
-            version = commit.version
-        return self.spark.read.parquet(self.data_path(table, version))
+            version = commit.version if commit.folder is None else commit.folder
+        df = self.spark.read.parquet(self.data_path(table, version))
+        if buckets is not None:
+            df = df.where(F.col(BUCKET).isin(buckets))
+        return df.drop(BUCKET)
 
     def write(
         self,
@@ -127,30 +157,69 @@ class TableStore:
         note: str | None = None,
         version: int | None = None,
         run_mark: datetime | None = None,
+        bucket: Column | None = None,
+        folder: int | None = None,
     ) -> Commit:
         """Write ``df`` as the next version of ``table`` and commit it.
 
         With ``mark_column`` the commit records the column's greatest value in
-        the written data (1900-01-01 when it has none): the table's
-        high-water mark. Otherwise ``mark`` is recorded as given.
+        the written data (1900-01-01 when it has none), or ``mark`` if that is
+        greater: the table's high-water mark. Otherwise ``mark`` is recorded as
+        given. ``bucket`` lays the table out in buckets, and ``folder`` names the
+        version whose folder is written instead of a new one.
         """
         if version is None:
             latest = self.latest_commit(table)
             version = 0 if latest is None else latest.version + 1
-        path = self.data_path(table, version)
+        path = self.data_path(table, version if folder is None else folder)
         # Row count and mark are observed while writing: no second pass.
         metrics = [F.count(F.lit(1)).alias("rows")]
         if mark_column is not None:
             metrics.append(F.coalesce(F.max(mark_column), floor_timestamp()).alias("mark"))
         observed = Observation(f"write_{table}_{version}_{uuid.uuid4().hex}")
-        df.observe(observed, *metrics).write.mode("overwrite").parquet(path)
+        rows = df.observe(observed, *metrics)
+        if bucket is None:
+            writer = rows.write
+        else:
+            # One task for each small bucket, several for a large one.
+            writer = rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
         stats = observed.get
-        rows = stats["rows"]
         if mark_column is not None:
-            mark = stats["mark"]
-        commit = Commit(table, version, last_run, mark, rows, datetime.now().astimezone(), note, run_mark)
+            mark = stats["mark"] if mark is None else max(mark, stats["mark"])
+        return self.commit(
+            Commit(table, version, last_run, mark, stats["rows"], datetime.now().astimezone(), note, run_mark, folder)
+        )
+
+    def commit(self, commit: Commit) -> Commit:
+        """Record a version; its data must be complete."""
         record = self.spark.createDataFrame([tuple(commit.__dict__.values())], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("overwrite").option(
             "timestampFormat", RECORD_TIMESTAMP_FORMAT
-        ).json(self.commit_path(table, version))
+        ).json(self.commit_path(commit.table, commit.version))
         return commit
+
+    def replace_buckets(self, table: str, df: DataFrame, latest: Commit, bucket: Column, **progress) -> Commit:
+        """Commit ``df``, all rows of some buckets, in place of those buckets' rows.
+
+        ``latest`` is the table's last commit. Other buckets aren't written.
+        """
+        # The folder of changes is used again each time, so it never holds more than one batch.
+        changes = self.write(
+            f"{table}_changes", df, version=latest.version + 1, bucket=bucket, folder=0, **progress
+        )
+        return self._apply(table, latest, changes)
+
+    def finish(self, table: str) -> Commit | None:
+        """The table's last commit, after completing a replacement that was cut short."""
+        latest, changes = self.latest_commit(table), self.latest_commit(f"{table}_changes")
+        if latest is None or changes is None or changes.version <= latest.version:
+            return latest
+        return self._apply(table, latest, changes)
+
+    def _apply(self, table: str, latest: Commit, changes: Commit) -> Commit:
+        folder = latest.version if latest.folder is None else latest.folder
+        self.spark.read.parquet(self.data_path(changes.table, 0)).write.partitionBy(BUCKET).mode(
+            "overwrite"
+        ).option("partitionOverwriteMode", "dynamic").parquet(self.data_path(table, folder))
+        return self.commit(replace(changes, table=table, folder=folder))
