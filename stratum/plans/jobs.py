@@ -251,12 +251,14 @@ class HistoryJob:
         return closed.unionByName(current)
 
     def _write(self, merged: DataFrame, version: int, **progress) -> None:
-        """Commit a merge result: closed versions first, then the open ones."""
+        """Commit a merge result, computed once: closed versions first, then the open ones."""
+        merged = merged.persist()
         self.store.write(
             self.closed_table, merged.where(~is_open()), last_run=progress["last_run"],
             note="closed", version=version,
         )
         self.store.write(self.table, merged.where(is_open()), note="open", version=version, **progress)
+        merged.unpersist()
 
     def _add_rest(self, landed: DataFrame) -> None:
         """Observe the rows of the last committed run that arrived after it."""

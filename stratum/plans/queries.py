@@ -21,6 +21,7 @@ from stratum.plans import fanout, jobs, retail
 from stratum.plans.jobs import HistoryJob, SilverJob
 from stratum.plans.retail import Warehouse, silver_full_refresh, union_all
 from stratum.plans.suites import WIDE_IDS, gold_suite, silver_suite
+from stratum.plans.wide_update import WideJob
 from stratum.schemas import (
     CURSOR,
     CUSTOMERS,
@@ -633,6 +634,52 @@ def silver_resume_after_stop(
     return restarted.run(read_landing(spark, landing_dir, ORDER_ITEMS))
 
 
+def _silver_jobs(store: TableStore, landed: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Bring all silver tables of a store up to date, side by side."""
+    return jobs.concurrently(
+        {name: (lambda n=name: SilverJob(store, ENTITIES[n]).run(landed[n])) for name in ENTITIES}
+    )
+
+
+def silver_full_refresh_recovery(
+    spark: SparkSession, landing_dir: str, root: str | None = None
+) -> DataFrame:
+    """Replace all silver tables by full rebuilds and list the late changes this recovers.
+
+    One row per record that was missing or moves to another change time.
+    """
+    store = TableStore(spark, root or work_root(spark, "full_refresh"))
+    landed = {name: read_landing(spark, landing_dir, e) for name, e in ENTITIES.items()}
+    _silver_jobs(store, landed)
+    found = jobs.concurrently(
+        {name: (lambda n=name: SilverJob(store, ENTITIES[n]).refresh(landed[n])) for name in ENTITIES}
+    )
+    return union_all([df.select(F.lit(name).alias("table_name"), "*") for name, df in found.items()])
+
+
+def wide_orders_incremental(
+    spark: SparkSession, landing_dir: str, root: str | None = None
+) -> DataFrame:
+    """Bring the stored wide table up to date after the latest sync.
+
+    Silver and wide tables are first built as the earlier syncs leave them; then the
+    latest sync is applied. One row per order: its wide rows, and whether they were
+    replaced, which their build stamp tells.
+    """
+    store = TableStore(spark, root or work_root(spark, "wide_update"))
+    wide = WideJob(store)
+    landed = {name: read_landing(spark, landing_dir, e) for name, e in ENTITIES.items()}
+    latest = retail.Landing(spark, landing_dir).latest_sync()
+    earlier = {name: df.where(F.col(RUN) < latest) for name, df in landed.items()}
+    wide.run(_silver_jobs(store, earlier), datetime.now(timezone.utc))
+    build = datetime.now(timezone.utc)
+    table = wide.run(_silver_jobs(store, landed), build)
+    return table.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("wide_rows"),
+        (F.max("obt_b_processed_at") == as_column(build)).alias("refreshed"),
+    )
+
+
 def gated_refresh(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
     """The whole refresh with its check gates; see ``stratum.plans.jobs``."""
     return jobs.gated_refresh(spark, landing_dir, root or work_root(spark, "refresh"))

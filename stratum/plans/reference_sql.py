@@ -100,19 +100,19 @@ def _wide_columns(name: str) -> list[str]:
     return [f"{name}.{c} AS {singular}_{c}" if c in SHARED_COLUMNS else f"{name}.{c}" for c in columns]
 
 
-def wide_sql() -> str:
+def wide_sql(silver: str = "silver") -> str:
     """Every order with its customer, lines, products, store and all staff of that store."""
     columns = [*_wide_columns("orders"), f"{build_clock()} AS obt_b_processed_at"]
     for name in ("customers", "order_items", "products", "employees", "stores"):
         columns += _wide_columns(name)
     return f"""
         SELECT {", ".join(columns)}
-        FROM silver_orders AS orders
-        LEFT JOIN silver_customers AS customers ON orders.customer_id = customers.customer_id
-        LEFT JOIN silver_order_items AS order_items ON orders.order_id = order_items.order_id
-        LEFT JOIN silver_products AS products ON order_items.product_id = products.product_id
-        LEFT JOIN silver_stores AS stores ON orders.store_id = stores.store_id
-        LEFT JOIN silver_employees AS employees ON orders.store_id = employees.store_id
+        FROM {silver}_orders AS orders
+        LEFT JOIN {silver}_customers AS customers ON orders.customer_id = customers.customer_id
+        LEFT JOIN {silver}_order_items AS order_items ON orders.order_id = order_items.order_id
+        LEFT JOIN {silver}_products AS products ON order_items.product_id = products.product_id
+        LEFT JOIN {silver}_stores AS stores ON orders.store_id = stores.store_id
+        LEFT JOIN {silver}_employees AS employees ON orders.store_id = employees.store_id
     """
 
 
@@ -156,6 +156,26 @@ def _per_table(template: str, **extra: str) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+def wide_update_sql() -> str:
+    """Orders whose wide rows differ before and after the latest sync."""
+    earlier = [
+        f"earlier_{n} AS ({silver_sql(e, f'(SELECT * FROM {e.landing} WHERE synced_at < {build_clock()})')})"
+        for n, e in ENTITIES.items()
+    ]
+    return with_warehouse(load("wide_orders_incremental").format(
+        earlier=",\n".join(earlier), wide=wide_sql("earlier"),
+    ))
+
+
+def recovery_sql() -> str:
+    """Records that a full refresh adds to silver or moves to another change time."""
+    parts = [
+        load("silver_full_refresh_recovery").format(name=n, key=e.key, landing=e.landing, silver=e.silver)
+        for n, e in ENTITIES.items()
+    ]
+    return with_warehouse("\nUNION ALL\n".join(parts))
+
+
 # Statements that need no warehouse tables, or that are built per landing table.
 _STANDALONE = {
     "source_scan",
@@ -182,6 +202,10 @@ def statement(query: str) -> str | None:
             wide=load("wide_layer_tests"),
             gold=load("gold_layer_tests"),
         ))
+    if query == "wide_orders_incremental":
+        return wide_update_sql()
+    if query == "silver_full_refresh_recovery":
+        return recovery_sql()
     if query == "wide_orders":
         return with_warehouse("SELECT * FROM wide_orders")
     if not (SQL_DIR / f"{query}.sql").exists():

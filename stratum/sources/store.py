@@ -143,8 +143,8 @@ class TableStore:
                 return None
             version = commit.version if commit.folder is None else commit.folder
         df = self.spark.read.parquet(self.data_path(table, version))
-        if buckets is not None:
-            df = df.where(F.col(BUCKET).isin(buckets))
+        if buckets is not None:  # a table without rows has no buckets yet
+            df = df.where(F.col(BUCKET).isin(buckets) if BUCKET in df.columns else F.lit(False))
         return df.drop(BUCKET)
 
     def write(
@@ -185,6 +185,8 @@ class TableStore:
             writer = rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
         stats = observed.get
+        if bucket is not None and not stats["rows"]:
+            df.limit(0).write.mode("append").parquet(path)  # one file, to keep the columns
         if mark_column is not None:
             mark = stats["mark"] if mark is None else max(mark, stats["mark"])
         return self.commit(
