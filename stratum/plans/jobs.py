@@ -410,16 +410,8 @@ def gated_refresh(
     if not checked("wide", wide_suite({"wide_orders": wide}, severities)):
         return result()
 
-    gold = {
-        "dim_customers": retail.dimension(silver["customers"], CUSTOMERS, build),
-        "dim_stores": retail.dimension(silver["stores"], STORES, build),
-        "dim_products": retail.dimension(silver["products"], PRODUCTS, build),
-        "dim_employees": retail.dimension(silver["employees"], EMPLOYEES, build),
-        "order_headers": retail.order_headers(wide, build),
-        "fact_orders": retail.fact_orders(wide),
-        "fact_order_items": retail.fact_order_items(silver["order_items"], build),
-        "fact_orders_per_order": retail.fact_orders_per_order(silver["orders"], build),
-    }
+    gold = retail.gold_tables(silver, wide, build)
+
     def rebuild(name: str, df: DataFrame) -> DataFrame:
         commit = store.write(name, df, note="rebuild")
         return store.read(name, commit.version)

@@ -19,6 +19,7 @@ from stratum.operators import checks as chk
 from stratum.operators import explore, history, landing_quality
 from stratum.plans import fanout, jobs, retail
 from stratum.plans.jobs import HistoryJob, SilverJob
+from stratum.plans.quarantine import refresh_without_failing
 from stratum.plans.retail import Warehouse, silver_full_refresh, union_all
 from stratum.plans.suites import WIDE_IDS, gold_suite, silver_suite
 from stratum.plans.wide_update import WideJob
@@ -492,6 +493,12 @@ def missed_sync_days(spark: SparkSession, landing_dir: str) -> DataFrame:
     return landing_quality.missed_sync_days(union_all([wh.landed(e).select(RUN, CURSOR) for e in ENTITIES.values()]))
 
 
+def order_lifecycle(spark: SparkSession, landing_dir: str, root: str | None = None) -> DataFrame:
+    """When each order was placed, shipped, delivered, completed, cancelled or returned."""
+    times = retail.order_lifecycle(read_landing(spark, landing_dir, ORDERS))
+    return _rebuilt(spark, "fact_order_lifecycle", times, root)
+
+
 def monthly_sales(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Sales of each month by store and product category, from facts without fan-out."""
     wh = Warehouse(spark, landing_dir)
@@ -657,6 +664,26 @@ def silver_full_refresh_recovery(
     return union_all([df.select(F.lit(name).alias("table_name"), "*") for name, df in found.items()])
 
 
+def quarantine_failing_rows(
+    spark: SparkSession, landing_dir: str, root: str | None = None
+) -> DataFrame:
+    """Refresh the wide table and gold without the rows that fail declared checks.
+
+    One row per record set aside and check that it fails.
+    """
+    store = TableStore(spark, root or work_root(spark, "quarantine"))
+    landed = {name: read_landing(spark, landing_dir, e) for name, e in ENTITIES.items()}
+    aside = refresh_without_failing(store, _silver_jobs(store, landed), datetime.now(timezone.utc))
+    return union_all([
+        df.select(
+            F.lit(name).alias("table_name"),
+            F.col(ENTITIES[name].key).alias("record_id"),
+            F.explode("failed_checks").alias("check_name"),
+        )
+        for name, df in aside.items()
+    ])
+
+
 def wide_orders_incremental(
     spark: SparkSession, landing_dir: str, root: str | None = None
 ) -> DataFrame:

@@ -183,6 +183,7 @@ _STANDALONE = {
     "bronze_high_water_marks",
     "bronze_cdc_extract",
     "missed_sync_days",
+    "order_lifecycle",
 }
 
 

@@ -127,6 +127,32 @@ def fact_orders_per_order(silver_orders: DataFrame, build_ts: Column) -> DataFra
     return audit_stamp(silver_orders.select(*cols), "fct_processed_at", build_ts)
 
 
+ORDER_STEPS = {
+    "placed_at": "PLACED",
+    "shipped_at": "SHIPPED",
+    "delivered_at": "DELIVERED",
+    "completed_at": "COMPLETED",
+    "cancelled_at": "CANCELLED",
+    "returned_at": "RETURNED",
+}
+
+
+def order_lifecycle(landed_orders: DataFrame) -> DataFrame:
+    """When each order first had each status, from all its landed versions.
+
+    A time is NULL if no sync ever saw the order in that status. Repeated and late
+    rows don't matter, as each time is a minimum; partial minima are taken before
+    the shuffle.
+    """
+    status = F.upper(F.trim("order_status"))
+    times = landed_orders.groupBy("order_id").agg(
+        F.min("created_timestamp").alias("created_at"),
+        *[F.min(F.when(status == value, F.col(CURSOR))).alias(name) for name, value in ORDER_STEPS.items()],
+    )
+    taken = F.unix_micros("delivered_at") - F.unix_micros("created_at")
+    return times.withColumn("delivery_seconds", F.floor(taken / F.lit(1_000_000)).cast("bigint"))
+
+
 def monthly_sales(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, orders, units and revenue by month, store and product category.
 
@@ -331,6 +357,19 @@ def fact_orders(wide: DataFrame) -> DataFrame:
     return wide.select(*FACT_ORDER_COLUMNS)
 
 
+def gold_tables(silver: dict[str, DataFrame], wide: DataFrame, build_ts: Column) -> dict[str, DataFrame]:
+    """All dimensions and facts by table name, from silver tables by entity name."""
+    dimensions = {
+        f"dim_{e.name}": dimension(silver[e.name], e, build_ts) for e in (CUSTOMERS, STORES, PRODUCTS, EMPLOYEES)
+    }
+    return dimensions | {
+        "order_headers": order_headers(wide, build_ts),
+        "fact_orders": fact_orders(wide),
+        "fact_order_items": fact_order_items(silver["order_items"], build_ts),
+        "fact_orders_per_order": fact_orders_per_order(silver["orders"], build_ts),
+    }
+
+
 # -- history -----------------------------------------------------------------------------
 
 
