@@ -3,7 +3,7 @@
 State carried between micro-batches, in a ``TableStore``:
 
 * ``<table>_quality``  - the metrics and the greatest cursor of every sync measured so far,
-* ``<table>_seen``     - a 256-bit digest of every distinct row seen so far.
+* ``<table>_seen``     - a 256-bit digest of every distinct row seen so far, with its copies in each sync.
 
 A sync's numbers depend only on earlier syncs, never on how rows are grouped
 into micro-batches: the rows of a sync that is split over several batches are
@@ -24,6 +24,7 @@ from stratum.schemas import CURSOR, RUN, Entity
 from stratum.sources.store import RECORD_TIMESTAMP_FORMAT, TableStore
 
 DIGEST = "__digest"
+COPIES = "__copies"
 GREATEST = "greatest_cursor"
 COUNTS = ["rows", "null_cursor", "behind_mark", "replays"]
 
@@ -35,23 +36,27 @@ def row_digest(columns: list[str]):
     return F.sha2(F.to_json(values, {"timestampFormat": RECORD_TIMESTAMP_FORMAT}), 256)
 
 
+def row_copies(batch: DataFrame, run: str = RUN) -> DataFrame:
+    """The digest of each distinct row of a sync, and how often the sync has it."""
+    digest = row_digest([c for c in batch.columns if c != run])
+    return batch.groupBy(digest.alias(DIGEST), run).agg(F.count(F.lit(1)).alias(COPIES))
+
+
 def sync_quality(
     batch: DataFrame,
+    copies: DataFrame,
     seen: DataFrame | None,
     earlier: DataFrame | None,
     cursor: str = CURSOR,
     run: str = RUN,
 ) -> DataFrame:
-    """Metrics of the syncs in ``batch``, given the digests of earlier rows and the metrics of earlier syncs."""
-    cols = [c for c in batch.columns if c != run]
-    rows = batch.select(*batch.columns, row_digest(cols).alias(DIGEST))
+    """Metrics of the syncs in ``batch``, given its ``row_copies``, those of earlier rows and the metrics of earlier syncs."""
     cursors = batch.groupBy(run).agg(F.max(cursor).alias(cursor))
     if earlier is not None:
         cursors = cursors.unionByName(earlier.select(run, F.col(GREATEST).alias(cursor)))
     runs = sync_runs(cursors, cursor, run).select(run, MARK, FIRST)
-    marked = rows.join(bounded_broadcast(runs), run)
+    marked = batch.join(bounded_broadcast(runs), run)
     behind = (~F.col(FIRST)) & F.coalesce(F.col(cursor) <= F.col(MARK), F.lit(False))
-    copies = marked.groupBy(DIGEST, run).agg(F.count(F.lit(1)).alias("__copies"))
     if seen is not None:
         # Only digests that occur in this batch matter: a semi join first keeps
         # the large digest state from being shuffled against itself.
@@ -69,7 +74,7 @@ def sync_quality(
     replays = copies.select(
         run,
         (
-            F.col("__copies")
+            F.col(COPIES)
             - F.when(~repeated & (F.col(run) == first_sync), 1).otherwise(0)
         ).alias("__replays"),
     ).groupBy(run).agg(F.sum("__replays").alias("replays"))
@@ -129,9 +134,9 @@ class LandingQuality:
             paths = [self.store.data_path(self.seen_table, v) for v in range(version)]
             seen = self.store.spark.read.parquet(*paths)
             previous = self.store.read(self.metrics_table, last.version)
-        metrics = sync_quality(batch, seen, previous)
-        digests = batch.select(row_digest([c for c in batch.columns if c != RUN]).alias(DIGEST)).distinct()
-        self.store.write(self.seen_table, digests, last_run=newest_run, note=note, version=version)
+        # Rows are digested once: the metrics are taken from the written digests.
+        self.store.write(self.seen_table, row_copies(batch), last_run=newest_run, note=note, version=version)
+        metrics = sync_quality(batch, self.store.read(self.seen_table, version), seen, previous)
         if previous is not None:
             added = [F.sum(c).alias(c) for c in COUNTS]
             metrics = previous.unionByName(metrics).groupBy(RUN).agg(*added, F.max(GREATEST).alias(GREATEST))

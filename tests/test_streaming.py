@@ -117,6 +117,20 @@ def test_a_split_sync_is_measured_whole(spark, tmp_path):
     assert found[0] == found[1] == [(day(100), 2, 1, 0, 0), (day(101), 6, 1, 2, 2), (day(102), 2, 0, 1, 0)]
 
 
+def test_rows_are_digested_once_for_state_and_metrics(spark, tmp_path, monkeypatch):
+    from helpers import KV_SCHEMA, day
+    from stratum.streaming import quality
+
+    digests = []
+    digest = quality.row_digest
+    monkeypatch.setattr(quality, "row_digest", lambda columns: digests.append(columns) or digest(columns))
+    job = LandingQuality(TableStore(spark, str(tmp_path / "quality")), ORDERS)
+    job.process(spark.createDataFrame([(1, "a", day(1), day(100))] * 3 + [(2, "b", None, day(100))], KV_SCHEMA), 0)
+    assert len(digests) == 1
+    assert values(job.store.read(job.seen_table), quality.COPIES) == [(1,), (3,)]
+    assert values(job.metrics(), "rows", "replays") == [(4, 2)]
+
+
 def test_capture_stream_polls_each_change_once(spark, sf0001, tmp_path):
     import time
 
