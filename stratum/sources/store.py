@@ -37,6 +37,9 @@ RECORD_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Partition column of bucketed tables; readers of a table never see it.
 BUCKET = "key_bucket"
 
+# Buckets are written again whenever one of their records changes, twice each time.
+BUCKET_COMPRESSION = "zstd"
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("table", T.StringType()),
@@ -183,6 +186,7 @@ class TableStore:
         else:
             # One task for each small bucket, several for a large one.
             writer = rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET)
+            writer = writer.option("compression", BUCKET_COMPRESSION)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
         stats = observed.get
         if bucket is not None and not stats["rows"]:
@@ -223,5 +227,5 @@ class TableStore:
         folder = latest.version if latest.folder is None else latest.folder
         self.spark.read.parquet(self.data_path(changes.table, 0)).write.partitionBy(BUCKET).mode(
             "overwrite"
-        ).option("partitionOverwriteMode", "dynamic").parquet(self.data_path(table, folder))
+        ).option("partitionOverwriteMode", "dynamic").option("compression", BUCKET_COMPRESSION).parquet(self.data_path(table, folder))
         return self.commit(replace(changes, table=table, folder=folder))

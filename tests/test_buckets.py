@@ -90,3 +90,11 @@ def test_a_full_refresh_of_nothing(spark, tmp_path):
     job = SilverJob(TableStore(spark, str(tmp_path / "store")), STORES)
     assert job.refresh(landed(spark, FIRST).limit(0)).count() == 0
     assert job.run(landed(spark, FIRST)).count() == len(FIRST)
+
+
+def test_buckets_are_stored_compactly_by_full_and_by_small_writes(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    job = SilverJob(store, STORES, bucket_ids=10)
+    for runs in ([FIRST], [FIRST, SECOND]):
+        job.run(landed(spark, *runs))
+        assert all(name.endswith(".zstd.parquet") for name in bucket_files(store).values())
