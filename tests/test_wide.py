@@ -161,3 +161,12 @@ def test_wide_build_with_salting_matches(odd_tables):
     )
     assert salted.columns == wide.columns
     assert sorted(salted.collect(), key=str) == sorted(wide.collect(), key=str)
+
+
+def test_wide_rows_are_read_without_whole_stage_code(tables, spark, tmp_path, capsys):
+    tables["wide"].write.parquet(str(tmp_path / "wide"))
+    stored = spark.read.parquet(str(tmp_path / "wide"))
+    stored.explain()
+    assert "*(" not in capsys.readouterr().out
+    stored.select("order_id", "employee_id").explain()  # narrower reads keep it
+    assert "*(" in capsys.readouterr().out
